@@ -14,9 +14,10 @@ from tiffin.functions.cleaning import collapse_spaces
 from tiffin.functions.keys import surrogate_key
 from tiffin.operators.marts import rank_top_k
 
-NEG = F.col("feedback_sentiment") == "Negative"
-POS = F.col("feedback_sentiment") == "Positive"
-UNC = F.col("feedback_sentiment") == "Unclassified"
+
+
+def _is(sentiment: str):
+    return F.col("feedback_sentiment") == sentiment
 
 
 def _rating_stats():
@@ -42,9 +43,9 @@ def rating_share(detail: DataFrame) -> DataFrame:
 def category_sentiment_split(detail: DataFrame) -> DataFrame:
     """Negative, positive and unclassified order counts per category."""
     return detail.groupBy("category").agg(
-        F.count_if(NEG).alias("negative_count"),
-        F.count_if(POS).alias("positive_count"),
-        F.count_if(UNC).alias("unclassified_count"),
+        F.count_if(_is("Negative")).alias("negative_count"),
+        F.count_if(_is("Positive")).alias("positive_count"),
+        F.count_if(_is("Unclassified")).alias("unclassified_count"),
     )
 
 
@@ -60,7 +61,7 @@ def low_rating_share_by_category(detail: DataFrame, low: int = 2) -> DataFrame:
 def priority_issues(detail: DataFrame, k: int = 5, low: int = 2) -> DataFrame:
     """The category with the most negative feedback (ties to the first in
     ascending order), its top-k complaints and the ratings they gave."""
-    neg = detail.where(NEG)
+    neg = detail.where(_is("Negative"))
     per_cat = neg.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     pick = rank_top_k(per_cat, [], 1, count_col="_n", tie_col="category").select("category")
     # The pick is a single row, so the broadcast is bounded.
@@ -92,8 +93,8 @@ def restaurant_scorecard(fact: DataFrame, dim_restaurant: DataFrame) -> DataFram
     g = fact.groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         *_rating_stats(),
-        F.count_if(NEG).alias("negative_count"),
-        F.count_if(POS).alias("positive_count"),
+        F.count_if(_is("Negative")).alias("negative_count"),
+        F.count_if(_is("Positive")).alias("positive_count"),
         F.count_if(delivered).alias("delivered_count"),
         F.sum("amount").cast("long").alias("total_amount"),
     )
@@ -109,7 +110,7 @@ def restaurant_scorecard(fact: DataFrame, dim_restaurant: DataFrame) -> DataFram
 
 def restaurant_top_complaints(fact: DataFrame, dim_restaurant: DataFrame, k: int = 3) -> DataFrame:
     """Top-k negative feedback phrases of every restaurant."""
-    g = fact.where(NEG).groupBy("restaurant_id", "feedback").agg(F.count(F.lit(1)).alias("order_count"))
+    g = fact.where(_is("Negative")).groupBy("restaurant_id", "feedback").agg(F.count(F.lit(1)).alias("order_count"))
     ranked = rank_top_k(g, ["restaurant_id"], k)
     named = ranked.join(dim_restaurant, "restaurant_id")
     return named.select("restaurant_name", F.col("rank").cast("int").alias("rank"), "feedback", "order_count")
@@ -120,7 +121,7 @@ def daily_order_trend(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_count"),
         *_rating_stats(),
-        F.count_if(NEG).alias("negative_count"),
+        F.count_if(_is("Negative")).alias("negative_count"),
         F.sum("amount").cast("long").alias("total_amount"),
     )
 
@@ -194,7 +195,7 @@ def weekly_category_sentiment(fact: DataFrame, dim_category: DataFrame) -> DataF
     order date straight from the fact equals joining the mart back to the
     fact by order id, without that shuffle join."""
     week = F.date_sub("order_date", (F.dayofweek("order_date") + 5) % 7).alias("week_start")
-    g = fact.groupBy(week, "category_id").agg(F.count(F.lit(1)).alias("order_count"), F.count_if(NEG).alias("negative_count"))
+    g = fact.groupBy(week, "category_id").agg(F.count(F.lit(1)).alias("order_count"), F.count_if(_is("Negative")).alias("negative_count"))
     # The category dimension is a closed list of six labels.
     out = g.join(F.broadcast(dim_category), "category_id", "left")
     return out.select(

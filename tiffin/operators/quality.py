@@ -89,12 +89,12 @@ def check_duplicate_orders(stg: DataFrame) -> DataFrame:
 
 
 def compare_totals(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Joins two one-row aggregates and keeps the row when they differ.
-
-    Both sides are single global aggregates, so the cross join pairs one
-    row with one row."""
+    """Puts two one-row aggregates side by side and keeps the row when they
+    differ.  The second total enters as a scalar subquery, so no join is
+    planned."""
     (ca,), (cb,) = a.columns, b.columns
-    return a.crossJoin(b).where(~F.col(ca).eqNullSafe(F.col(cb)))
+    both = a.select(F.col(ca), b.scalar().alias(cb))
+    return both.where(~F.col(ca).eqNullSafe(F.col(cb)))
 
 
 def row_total(df: DataFrame, name: str) -> DataFrame:

@@ -139,3 +139,47 @@ def order_id_collisions(stg: DataFrame, digits: int = 5) -> DataFrame:
     each non-null short id shared by two or more rows, with the row count."""
     short = stg.select(short_order_id(digits=digits).alias("short_id")).where(F.col("short_id").isNotNull())
     return short.groupBy("short_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= 2)
+
+
+def loaded_row_counts(drop_files: DataFrame, accepted_rows: DataFrame) -> DataFrame:
+    """Distinct lines loaded per drop date, 0 for a date without accepted
+    lines.
+
+    Lines are counted distinct per file first (a fine-grained key, so a
+    large file spreads over many tasks), then summed per date through the
+    one-row-per-file table.
+    """
+    per_file = (
+        accepted_rows.select("file_id", "src_line")
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    dated = drop_files.select("file_id", "ds").join(per_file, "file_id", "left")
+    return dated.groupBy("ds").agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("row_count"))
+
+
+def drop_file_summary(drop_files: DataFrame, order_drops: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per landed file: acceptance, distinct lines, repeated copies, lines
+    set aside and whether it arrived after its drop date."""
+    from tiffin.sources.headers import validate_headers
+
+    per_line = order_drops.groupBy("file_id", "src_line").agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = per_line.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_copies").alias("_rows")
+    )
+    bad = quarantined.groupBy("file_id").agg(F.count(F.lit(1)).alias("bad_lines"))
+    files = validate_headers(drop_files).select("file_id", "ds", "accepted").join(
+        drop_files.select("file_id", "landed_at"), "file_id"
+    )
+    out = files.join(per_file, "file_id", "left").join(bad, "file_id", "left")
+    lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
+    return out.select(
+        "file_id",
+        "ds",
+        "accepted",
+        lines.alias("lines"),
+        (F.coalesce(F.col("_rows"), F.lit(0)).cast("long") - lines).alias("repeated_lines"),
+        F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long").alias("bad_lines"),
+        (F.to_date("landed_at") > F.col("ds")).alias("landed_late"),
+    )
