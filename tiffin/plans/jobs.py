@@ -288,3 +288,27 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_feedback_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return approx.feedback_heavy_hitters(models(spark, root).stg_orders)
+
+
+# --- ingest -------------------------------------------------------------------
+
+
+def daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the latest drop date into a fresh warehouse and returns the
+    replaced raw table."""
+    from tiffin.sources.ingest import daily_ingest as ingest
+
+    raw, _ = ingest(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "daily_ingest"))
+    return raw
+
+
+def backfill_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.sources.ingest import backfill_ingest as backfill
+
+    return backfill(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "backfill_ingest"))
+
+
+def merge_staged_orders(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.plans.merge import merge_staged_orders as merge
+
+    return merge(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "merge_staged_orders"))
