@@ -312,3 +312,12 @@ def merge_staged_orders(spark: SparkSession, root: str) -> DataFrame:
     from tiffin.plans.merge import merge_staged_orders as merge
 
     return merge(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "merge_staged_orders"))
+
+
+# --- learned classification --------------------------------------------------
+
+
+def feedback_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators.topics import feedback_topic_classifier as classify_topics
+
+    return classify_topics(models(spark, root).classified, tables.feedback_labels(spark, root))
