@@ -96,7 +96,9 @@ def staged_stream(stream: DataFrame, drop_files: DataFrame) -> DataFrame:
 
 def _result_sink(spark: SparkSession, aggregated: DataFrame, result: str, checkpoint: str, finish) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result)
+        # The finished result is a small, bounded aggregate; one sorted file
+        # keeps its presentation order when read back.
+        finish(batch).coalesce(1).write.mode("overwrite").parquet(result)
 
     _run(aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
     return spark.read.parquet(result)
