@@ -47,9 +47,38 @@ def trim_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
+def _shape(pattern: str) -> str:
+    """A loose regular expression that every text a date-time pattern can
+    read matches: each run of pattern letters becomes 'digits' (with an
+    optional sign) or, for month names, 'any text'; literals stay, and outer
+    white space is allowed."""
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        j = i
+        while j < len(pattern) and pattern[j] == ch:
+            j += 1
+        if ch.isalpha():
+            out.append(".+" if ch == "M" and j - i >= 3 else r"[+-]?\p{Nd}+")
+        else:
+            out.append(r"\s+" if ch == " " else "\\" + ch)
+        i = j
+    return r"^\s*" + "".join(out) + r"\s*$"
+
+
+def _guarded(c: Column, pattern: str, parse) -> Column:
+    """Parses only texts of the pattern's shape.
+
+    A failed parse is costly (the parser raises and recovers per row), so
+    texts that cannot match are skipped up front; the shape test is looser
+    than the parser, so it never turns a readable text into null.
+    """
+    return F.when(c.rlike(_shape(pattern)), parse(c, pattern))
+
+
 def parse_date(c: Column, formats: Iterable[str] = DATE_FORMATS) -> Column:
     """The first format that reads the whole text as a valid date, else null."""
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    return F.coalesce(*[_guarded(c, f, F.try_to_date) for f in formats])
 
 
 def parse_time(c: Column) -> Column:
@@ -58,7 +87,9 @@ def parse_time(c: Column) -> Column:
     Hours above 23, minutes or seconds above 59, and texts without seconds
     give null.
     """
-    return F.date_format(F.try_to_timestamp(F.translate(c, ".", ":"), F.lit("H:m:s")), "HH:mm:ss")
+    text = F.translate(c, ".", ":")
+    parsed = _guarded(text, "H:m:s", lambda t, f: F.try_to_timestamp(t, F.lit(f)))
+    return F.date_format(parsed, "HH:mm:ss")
 
 
 def clean_items(c: Column) -> Column:

@@ -25,8 +25,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer splits than the session has
+    cores over that many partitions.
+
+    A landed feed is normally many files and scans in parallel by itself;
+    one large file with a single row group would otherwise run all of the
+    per-row cleaning in one task. The round-robin shuffle is only added when
+    the scan's own split count is too small, so wide inputs pay nothing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def order_drops(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, ORDER_DROPS)
+    return spread(spark, read_table(spark, root, ORDER_DROPS))
 
 
 def drop_files(spark: SparkSession, root: str) -> DataFrame:
