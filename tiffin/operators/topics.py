@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.schema import UNCLASSIFIED
+from tiffin.session import run_dir
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
@@ -62,9 +63,18 @@ def _head(label: str, reg: float) -> list:
 
 
 def train(labels: DataFrame, num_features: int = 1 << 16, reg: float = 0.001) -> PipelineModel:
-    """Fits the feature pipeline and both classifiers on majority labels."""
+    """Fits the feature pipeline and both classifiers on majority labels.
+
+    The fitted model is written to a new folder under the shared checkpoint
+    folder and read back: the stored copy survives executor loss, and a
+    loaded model carries no training summary, whose reference to the
+    session cannot be shipped with scoring tasks.
+    """
     data = majority_labels(labels)
-    return Pipeline(stages=_features(num_features) + _head("category", reg) + _head("sentiment", reg)).fit(data)
+    fitted = Pipeline(stages=_features(num_features) + _head("category", reg) + _head("sentiment", reg)).fit(data)
+    path = run_dir(labels.sparkSession, "topic_model")
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
