@@ -11,10 +11,11 @@ HERE = Path(__file__).parent
 BASE = "staged_orders_base"
 
 
-def statement(name: str) -> str:
-    """The full statement of one job."""
+def statement(name: str, folder: Path = HERE) -> str:
+    """The full statement of one job, whose final SELECT is `<name>.sql` in
+    `folder`, led by the shared staging steps."""
     base = "\n".join(l for l in (HERE / f"{BASE}.sql").read_text().splitlines() if not l.startswith("--"))
-    tail = (HERE / f"{name}.sql").read_text()
+    tail = (folder / f"{name}.sql").read_text()
     return f"WITH {base}{'' if tail.lstrip().startswith(',') else chr(10)}{tail}"
 
 
