@@ -32,7 +32,7 @@ def distinct_customers_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame,
         .select("restaurant_id", "customer_id")
         .distinct()
         .groupBy("restaurant_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
+        .agg(F.count("customer_id").alias("_exact"))
     )
     out = est.join(exact, "restaurant_id", "left").join(dim_restaurant, "restaurant_id")
     return out.select(
