@@ -157,6 +157,35 @@ def item_counts(stg: DataFrame) -> DataFrame:
     )
 
 
+def item_rating_impact(classified: DataFrame, low: int = 2) -> DataFrame:
+    """Per cleaned item: the orders containing it, their mean rating, and the
+    shares of rated orders rated at most `low` and of orders with negative
+    feedback.
+
+    An item listed twice in one order counts once for that order.  The
+    aggregation is a plain grouped sum, combined map-side, so a very popular
+    item never gathers its orders in one task."""
+    rows = classified.select(
+        F.explode(F.array_distinct("items")).alias("item"), "ratings", "feedback_sentiment"
+    )
+    g = rows.groupBy("item").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count("ratings").alias("rated_count"),
+        F.avg("ratings").alias("avg_rating"),
+        F.count_if(F.col("ratings") <= low).alias("low_count"),
+        F.count_if(_is("Negative")).alias("negative_count"),
+    )
+    low_share = F.when(F.col("rated_count") > 0, F.col("low_count") / F.col("rated_count"))
+    return g.select(
+        "item",
+        "order_count",
+        "rated_count",
+        "avg_rating",
+        low_share.alias("low_share"),
+        (F.col("negative_count") / F.col("order_count")).alias("negative_share"),
+    )
+
+
 def hourly_order_profile(fact: DataFrame) -> DataFrame:
     """Orders, mean rating and mean amount per hour of the day."""
     hour = F.substring("order_time", 1, 2).cast("int").alias("hour")

@@ -255,6 +255,10 @@ def item_counts(spark: SparkSession, root: str) -> DataFrame:
     return insights.item_counts(models(spark, root).stg_orders)
 
 
+def item_rating_impact(spark: SparkSession, root: str) -> DataFrame:
+    return insights.item_rating_impact(models(spark, root).classified)
+
+
 def hourly_order_profile(spark: SparkSession, root: str) -> DataFrame:
     return insights.hourly_order_profile(models(spark, root).fct_orders)
 
