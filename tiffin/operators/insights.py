@@ -216,6 +216,32 @@ def restaurant_name_variants(dim_restaurant: DataFrame, fact: DataFrame) -> Data
     return out.select("restaurant_name", "normalized_name", F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"))
 
 
+def restaurant_weekly_rating(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+    """Orders, mean rating and negative feedback per (week, restaurant);
+    weeks start on Monday.
+
+    The fact is aggregated by restaurant key first, so a restaurant with a
+    large share of all orders is combined map-side and the join to the
+    dimension sees one row per week and restaurant.  The restaurant
+    dimension grows with the data, so the join is left to the planner."""
+    week = F.date_sub("order_date", (F.dayofweek("order_date") + 5) % 7).alias("week_start")
+    g = fact.groupBy(week, "restaurant_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        *_rating_stats(),
+        F.count_if(_is("Negative")).alias("negative_count"),
+    )
+    out = g.join(dim_restaurant, "restaurant_id", "left")
+    return out.select(
+        "week_start",
+        "restaurant_name",
+        "order_count",
+        "rated_count",
+        "avg_rating",
+        "negative_count",
+        (F.col("negative_count") / F.col("order_count")).alias("negative_share"),
+    )
+
+
 def weekly_category_sentiment(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Orders and negative feedback per (week, category); weeks start on
     Monday.

@@ -272,6 +272,11 @@ def restaurant_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return insights.restaurant_name_variants(m.dim_restaurant, m.fct_orders)
 
 
+def restaurant_weekly_rating(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return insights.restaurant_weekly_rating(m.fct_orders, m.dim_restaurant)
+
+
 def weekly_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
     return insights.weekly_category_sentiment(m.fct_orders, m.dim_category)
