@@ -102,21 +102,19 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     spread = Bucketizer(splits=splits, inputCol="_key", outputCol="_part", handleInvalid="keep")
     rows = spread.transform(rows.withColumn("_key", F.col(key).cast("double"))).drop("_key")
 
-    taken = F.struct(F.col(key), *(F.col(c).alias(n) for n, c in columns.items()))
-    heads = rows.groupBy("_part").agg(F.max(F.col(key)).alias("_head")).orderBy(F.desc("_part")).collect()
-    to_part = {h["_part"]: heads[i - 1]["_part"] for i, h in enumerate(heads)}
+    heads = rows.groupBy("_part").agg(F.max(F.col(key)).alias("head")).orderBy(F.desc("_part")).collect()
     if not heads:
         return rows.drop("_part").withColumns({n: F.lit(None).cast(rows.schema[c].dataType) for n, c in columns.items()})
-    before = F.create_map(*(F.lit(x) for pair in to_part.items() for x in pair))
+    before = F.create_map(*(F.lit(x) for i, h in enumerate(heads) for x in (h["_part"], heads[i - 1]["_part"])))
+    taken = list(dict.fromkeys([key, *columns.values()]))
     firsts = (
-        rows.where(F.col(key).isin([h["_head"] for h in heads]))
-        .groupBy("_part").agg(F.max(taken).alias("_taken"))
-        .select(before[F.col("_part")].alias("_part"), "_taken", F.lit(True).alias("_extra"))
+        rows.where(F.col(key).isin([h["head"] for h in heads]))
+        .groupBy("_part").agg(F.max(F.struct(*taken)).alias("first"))
+        .select(before[F.col("_part")].alias("_part"), "first.*", F.lit(True).alias("_extra"))
     )
-    order = Window.partitionBy("_part").orderBy("_extra", F.desc("_taken"))
-    both = rows.withColumns({"_taken": taken, "_extra": F.lit(False)}).unionByName(firsts, allowMissingColumns=True)
-    following = both.withColumn("_next", F.lead("_taken").over(order)).where(~F.col("_extra"))
-    return following.withColumns({n: F.col(f"_next.{n}") for n in columns}).drop("_part", "_taken", "_extra", "_next")
+    order = Window.partitionBy("_part").orderBy("_extra", *(F.desc(c) for c in taken))
+    both = rows.withColumn("_extra", F.lit(False)).unionByName(firsts, allowMissingColumns=True)
+    return both.withColumns({n: F.lead(c).over(order) for n, c in columns.items()}).where(~F.col("_extra")).drop("_part", "_extra")
 
 
 def _edited(text: Column, following: Column) -> Column:
