@@ -59,6 +59,10 @@ def _packed_presence(texts: pa.Array) -> pa.Array:
     return pa.array([np.packbits(row > 0).tobytes() for part in wordhash.slices(texts, 1 << 18) for row in presence(part[:256])], pa.binary())
 
 
+def _unpacked(rows: list) -> np.ndarray:
+    return _normalised(np.stack([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows]).astype(np.float32))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -99,15 +103,15 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     if not rows:
         return LanguageModel([], np.zeros((PLACES, 0), np.float32))
     rows.sort(key=lambda r: (r.bits, r.lang))
-    order = np.random.default_rng(3).permutation(len(rows))
-    x = _normalised(np.stack([np.unpackbits(np.frombuffer(rows[i].bits, np.uint8)) for i in order]).astype(np.float32))
-    y = np.array([[rows[i].lang == name for name in languages] for i in order], float)
-    landmarks = x[:LANDMARKS]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
+    rows = [rows[i] for i in np.random.default_rng(3).permutation(len(rows))]
+    y = np.array([[r.lang == name for name in languages] for r in rows], float)
+    landmarks = _unpacked(rows[:LANDMARKS])
+    kernel = np.concatenate([_unpacked(rows[i : i + 256]) @ landmarks.T for i in range(0, len(rows), 256)])
+    values, vectors = np.linalg.eigh(kernel[:LANDMARKS].astype(float))
     kept = values > 1e-6 * values.max()
     to_features = vectors[:, kept] / np.sqrt(values[kept])
-    features = (x @ landmarks.T) @ to_features
-    ridge = features.T @ features + RIDGE * len(x) * np.eye(features.shape[1])
+    features = kernel @ to_features
+    ridge = features.T @ features + RIDGE * len(rows) * np.eye(features.shape[1])
     return LanguageModel(languages, (landmarks.T @ (to_features @ np.linalg.solve(ridge, features.T @ y))).astype(np.float32))
 
 
