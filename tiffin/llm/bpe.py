@@ -2,8 +2,8 @@
 
 A word is first cut greedily into the longest tokens. Such a cut is what exact
 merging gives if, and only if, exact merging keeps every pair of neighbouring
-tokens apart. The pairs of all new words are checked at once against those
-seen before, and only words with a failing pair are merged step by step.
+tokens apart. The pairs of all new words are checked at once, and only words
+with a failing pair are merged step by step.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tiffin.llm import wordhash
 
 #: A worker forgets the words that it has encoded when there are more than these.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 END = "</w>"
 
 
@@ -49,18 +49,54 @@ class WordEncoder:
         self.ranks = {pair: i for i, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.longest = max(map(len, self.ids))
+        #: The longest token that begins with two given letters.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            length = len(token.removesuffix(END)) or len(token)
+            self.reach[token[:2]] = max(length, self.reach.get(token[:2], 1))
+        self._number_merges(pairs)
         self.letters = _byte_letters()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words_of = regex.compile(pattern).findall
+        self.space = regex.compile(r"\s+")
+        #: Ids of words, and of runs of text without white space.
         self.known: dict[str, tuple[int, ...]] = {}
-        #: Pairs of neighbouring ids as one number, sorted, and whether merging keeps them apart.
-        self.pairs, self.apart = np.array([-1]), np.array([False])
+        self.chunks: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.special.items()}
+        self.whole: dict[int, bool] = {}
+
+    def _number_merges(self, pairs: list[tuple[str, str]]) -> None:
+        """Tables for the check of pairs. Tokens are numbered so that a merged token
+        comes after all tokens that are merged earlier; `halves` has the two
+        tokens that each is merged from, or the token itself."""
+        merged = {a + b: i for i, (a, b) in reversed([*enumerate(pairs)])}
+        single = [t for t in self.ids if t not in merged]
+        number = {t: i for i, t in enumerate(single)} | {t: len(single) + i for t, i in merged.items()}
+        self.size = len(single) + len(pairs)
+        self.number = np.zeros(max(self.tokens) + 1, np.int64)
+        for token, i in self.ids.items():
+            self.number[i] = number[token]
+        self.halves = np.tile(np.arange(self.size), (2, 1))
+        made = [(number[a] * self.size + number[b], number[a + b]) for a, b in pairs]
+        for (a, b), (_, new) in zip(pairs, made):
+            self.halves[:, new] = number[a], number[b]
+        self.merge_keys, self.merge_results = np.array(sorted(made)).T.copy()
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Exact merging: always the pair of the lowest rank, from the left."""
         symbols = [*symbols]
+        if len(symbols) <= 64:
+            never = len(self.ranks)
+            ranks = [self.ranks.get(p, never) for p in zip(symbols, symbols[1:])]
+            while ranks and (least := min(ranks)) < never:
+                i = ranks.index(least)
+                symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+                del ranks[i]
+                for j in (i - 1, i):
+                    if 0 <= j < len(ranks):
+                        ranks[j] = self.ranks.get((symbols[j], symbols[j + 1]), never)
+            return symbols
+        # A long word keeps its pairs in a heap, so the time doesn't grow with its square.
         after, before = [*range(1, len(symbols) + 1)], [*range(-1, len(symbols) - 1)]
         waiting = [(self.ranks[p], i, *p) for i, p in enumerate(zip(symbols, symbols[1:])) if p in self.ranks]
         heapify(waiting)
@@ -87,7 +123,7 @@ class WordEncoder:
         """The longest tokens from the left; None if some part is in no token."""
         found, i, size = [], 0, len(word)
         while i < size:
-            for j in range(min(size, i + self.longest), i, -1):
+            for j in range(min(size, i + self.reach.get(word[i : i + 2], 1)), i, -1):
                 token = self.ids.get(word[i:j] + END if j == size else word[i:j])
                 if token is not None:
                     break
@@ -97,19 +133,37 @@ class WordEncoder:
             i = j
         return found
 
-    def _kept_apart(self, left: int, right: int) -> bool:
-        a, b = self.tokens[left], self.tokens[right]
-        return self.merge(self.symbols(a) + self.symbols(b)) == [a, b]
-
-    def _check(self, pairs: np.ndarray) -> np.ndarray:
-        """For each pair, whether exact merging keeps it apart. New pairs are remembered."""
-        size = len(self.tokens)
-        unseen = np.setdiff1d(pairs, self.pairs)
-        if len(unseen):
-            verdicts = [self._kept_apart(int(p) // size, int(p) % size) for p in unseen]
-            at = np.searchsorted(self.pairs, unseen)
-            self.pairs, self.apart = np.insert(self.pairs, at, unseen), np.insert(self.apart, at, verdicts)
-        return self.apart[np.searchsorted(self.pairs, pairs)]
+    def kept_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of ids, whether exact merging keeps the two apart.
+
+        Undo the merges inside both tokens from the last to the first. At each
+        step, the parts that touch would have been merged across the border if
+        that merge comes before the one that was undone.
+        """
+        left, right = self.number[left], self.number[right]
+        apart = np.ones(len(left), bool)
+        at = np.arange(len(left))
+        before = np.full(len(left), self.size)
+        while len(at):
+            keys = left * self.size + right
+            found = np.minimum(np.searchsorted(self.merge_keys, keys), len(self.merge_keys) - 1)
+            crossed = (self.merge_keys[found] == keys) & (self.merge_results[found] < before)
+            apart[at[crossed]] = False
+            undo_left = left > right
+            inner_left, inner_right = self.halves[1][left], self.halves[0][right]
+            # A letter can't be undone, so the other side is.
+            undo_left = np.where(undo_left, inner_left != left, inner_right == right)
+            more = ~crossed & np.where(undo_left, inner_left != left, inner_right != right)
+            before = np.where(undo_left, left, right + 1)[more]
+            left, right = np.where(undo_left, inner_left, left)[more], np.where(undo_left, right, inner_right)[more]
+            at = at[more]
+        return apart
+
+    def _is_whole(self, token: int) -> bool:
+        """Whether merging ever makes this token of its letters."""
+        if token not in self.whole:
+            self.whole[token] = self.merge(self.symbols(self.tokens[token])) == [self.tokens[token]]
+        return self.whole[token]
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are not yet known, all at once."""
@@ -119,27 +173,40 @@ class WordEncoder:
         flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64)
         owner = np.repeat(np.arange(len(words)), lengths)
         inner = owner[1:] == owner[:-1]
-        wrong = np.array([p is None or len(p) == 1 and self.merge(self.symbols(self.tokens[p[0]])) != [self.tokens[p[0]]] for p in proposed], bool)
-        apart = self._check((flat[:-1] * len(self.tokens) + flat[1:])[inner])
+        wrong = np.array([p is None or len(p) == 1 and not self._is_whole(p[0]) for p in proposed], bool)
+        apart = self.kept_apart(flat[:-1][inner], flat[1:][inner])
         wrong[owner[1:][inner][~apart]] = True
         for word, letters, ids, bad in zip(words, written, proposed, wrong.tolist(), strict=True):
             self.known[word] = tuple(self.ids[t] for t in self.merge(self.symbols(letters + END)) if t in self.ids) if bad else tuple(ids)
 
+    def _learn_chunks(self, chunks: list[str]) -> None:
+        """Encode runs of text without white space that are not yet known."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if len(self.chunks) > REMEMBERED:
+            self.chunks = {t: (i,) for t, i in self.special.items()}
+        # Lowered letter by letter, so a final sigma is like any other.
+        split = [self.words_of(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
+        self.learn(sorted(set(chain.from_iterable(split)) - self.known.keys()))
+        self.chunks.update((c, tuple(chain.from_iterable(map(self.known.__getitem__, words)))) for c, words in zip(chunks, split))
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text. Special tokens in a text keep their own ids."""
-        pieces = [self.split_special.split(t) if self.split_special else [t] for t in texts]
-        # Lowered letter by letter, so a final sigma is like any other.
-        words = [[[p] if i % 2 else self.words_of(unicodedata.normalize("NFC", p).replace("Σ", "σ").lower()) for i, p in enumerate(parts)] for parts in pieces]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = set(chain.from_iterable(w for text in words for i, w in enumerate(text) if i % 2 == 0)) - self.known.keys()
-        if new:
-            self.learn(sorted(new))
-        known, special = self.known, self.special
-        return [
-            [x for i, part in enumerate(text) for w in part for x in ((special[w],) if i % 2 else known[w])]
-            for text in words
-        ]
+        chunks = [self._chunks_of(t) for t in texts]
+        wanted = set(chain.from_iterable(chunks))
+        if wanted - self.chunks.keys():
+            # Those that are known may be forgotten meanwhile, so all are asked for then.
+            full = len(self.known) > REMEMBERED or len(self.chunks) > REMEMBERED
+            self._learn_chunks(sorted((wanted if full else wanted - self.chunks.keys()) - self.special.keys()))
+        known = self.chunks
+        return [[i for c in text for i in known[c]] for text in chunks]
+
+    def _chunks_of(self, text: str) -> list[str]:
+        """The text cut at white space and around special tokens."""
+        if any(t in text for t in self.special):
+            return [c for i, piece in enumerate(self.split_special.split(text)) for c in ([piece] if i % 2 else self._chunks_of(piece))]
+        # Python also cuts at four control characters that are no white space here.
+        return self.space.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
 
 @lru_cache(1)

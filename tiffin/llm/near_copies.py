@@ -127,10 +127,10 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     copies = docs.select("id", F.md5("text").alias("digest"))
-    firsts = copies.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    texts = docs.select("id", F.md5("text").alias("digest"), sketches("text").alias("sketches")).where("digest is not null")
+    firsts = texts.groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("first")).select("digest", "first.*").checkpoint()
 
-    marked = docs.select("id", F.explode(sketches("text")).alias("sketch"))
-    marked = marked.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi").distinct().checkpoint()
+    marked = firsts.select("id", F.explode("sketches").alias("sketch")).distinct()
     shared = marked.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     pairs = marked.join(shared, "sketch").where("id <> a").select("a", F.col("id").alias("b")).distinct().checkpoint()
 
@@ -141,7 +141,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     links = both.where(near("words_a", "words_b")).select("a", "b")
 
     classes = connected_components(links)
-    named = firsts.join(classes, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("class_id"))
+    named = firsts.join(classes, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     found = copies.join(named, "digest", "left")
     return found.select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
