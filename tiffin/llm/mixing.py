@@ -114,9 +114,10 @@ def mix(
     cuts = near.groupBy(*names).agg(F.coalesce(over, (F.max("range") + 1) * F.lit(2**62 // RANGES)).alias("cut"))
 
     plan = _sent_everywhere(plan.join(cuts, names, "left").select(*names, "whole", "cut").checkpoint())
-    taken = docs.withColumns(placed).join(plan, names)
-    partly = (_order(seed, key, F.col("whole")) < F.coalesce("cut", F.lit(0))).cast("int")
-    return taken.withColumn("copies", F.col("whole") + partly).where(F.col("copies") > 0).drop(*names, "whole", "cut")
+    row = F.struct(*(c for c in docs.columns if c != "copies")).alias("row")
+    taken = docs.select(row, F.col(key).alias("key"), *(c.alias(n) for n, c in placed.items())).join(plan, names)
+    partly = (_order(seed, "key", F.col("whole")) < F.coalesce("cut", F.lit(0))).cast("int")
+    return taken.withColumn("copies", F.col("whole") + partly).where(F.col("copies") > 0).select("row.*", "copies")
 
 
 def _sent_everywhere(plan: DataFrame) -> DataFrame:
