@@ -169,7 +169,7 @@ class WordEncoder:
         """Encode words that are not yet known, all at once."""
         written = ["".join(map(self.letters.__getitem__, w.encode())) for w in words]
         proposed = [self.propose(w) for w in written]
-        lengths = np.array([len(p or ()) for p in proposed])
+        lengths = np.array([len(p or ()) for p in proposed], np.int64)
         flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64)
         owner = np.repeat(np.arange(len(words)), lengths)
         inner = owner[1:] == owner[:-1]
