@@ -205,7 +205,9 @@ def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id"
     pairs = pairs.select("block", "at", F.col("pair.words").alias("word"), F.col("pair.kinds").alias("kind"), F.col("pair.counts").alias("n"))
 
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)]
-    pairs.groupBy("word").agg(F.array(*by_kind).alias("counts"), F.sum("n").alias("total")).write.parquet(f"{folder}/counts")
+    # A block has each pair once, so nothing could be added up before the shuffle.
+    counted = pairs.select("word", "kind", "n").repartition("word").groupBy("word")
+    counted.agg(F.array(*by_kind).alias("counts"), F.sum("n").alias("total")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     seating = _seat(counts)
     n = int(sum(seating.customers))
