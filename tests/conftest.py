@@ -4,7 +4,6 @@ folder of test tables from TEST_DATA_DIR."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -18,8 +17,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, app="tiffin-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tiffin-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -106,3 +106,11 @@ def test_require_columns():
         require_columns(["customer_id", "date", "time", "order_id", "items", "amount", "mode", "restaurnt", "Status", "ratings", "feedback"])
     with pytest.raises(ValueError, match="ratings"):
         require_columns(["Customer_id", "date", "time", "order_id", "items", "amount", "mode", "restaurnt", "Status", "feedback"])
+
+
+def test_numbers_with_a_type_suffix_are_unreadable(spark):
+    from tiffin.functions.cleaning import truncated_int
+
+    texts = ["350d", "12f", "350.0", " 7 ", "1e2", "-3.9", ".5", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(truncated_int(F.col("t"))).collect()] == [None, None, 350, 7, 100, -3, 0, None, None]

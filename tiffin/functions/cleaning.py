@@ -33,7 +33,8 @@ def truncated_int(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     Missing, unreadable, non-finite or out-of-range values give null.
     """
     d = c.try_cast("double")
-    ok = (~is_missing(c, tokens)) & d.isNotNull() & ~F.isnan(d) & (d > _INT_MIN - 1) & (d < _INT_MAX + 1)
+    # A cast to double would also accept a type suffix, as in 350d.
+    ok = (~is_missing(c, tokens)) & c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$") & d.isNotNull() & ~F.isnan(d) & (d > _INT_MIN - 1) & (d < _INT_MAX + 1)
     return F.when(ok, d.cast("int"))
 
 

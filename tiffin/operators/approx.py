@@ -7,39 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose sketch estimate lies below this are recounted exactly.  A
-# sketch with 1% standard error cannot put a group of at most 100 distinct
-# values this high, so every such group is recounted.
-EXACT_BELOW = 200
 
+def distinct_customers_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+    """Order count and distinct customers per restaurant.
 
-def distinct_customers_by_restaurant(fact: DataFrame, dim_restaurant: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact order count and estimated distinct customers per restaurant.
-
-    A HyperLogLog++ sketch with relative standard deviation `rsd` (1%: a 5%
-    error is a five-sigma event) is built per restaurant with map-side
-    partial sketches, so a dominant restaurant costs one sketch per task.
-    Restaurants whose estimate is small are recounted exactly from their
-    (few) distinct customer pairs.
+    Orders are first counted per (restaurant, customer), which also splits a
+    dominant restaurant over many tasks; the pairs are then counted per
+    restaurant. The count is exact, whatever the restaurant's size.
     """
-    est = fact.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") < EXACT_BELOW).select("restaurant_id")
-    exact = (
-        fact.join(small, "restaurant_id", "left_semi")
-        .select("restaurant_id", "customer_id")
-        .distinct()
-        .groupBy("restaurant_id")
-        .agg(F.count("customer_id").alias("_exact"))
-    )
-    out = est.join(exact, "restaurant_id", "left").join(dim_restaurant, "restaurant_id")
-    return out.select(
-        "restaurant_name",
-        "order_count",
-        F.coalesce("_exact", "_est").cast("long").alias("approx_customers"),
+    pairs = fact.groupBy("restaurant_id", "customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    out = pairs.groupBy("restaurant_id").agg(
+        F.sum("orders").cast("long").alias("order_count"), F.count("customer_id").alias("approx_customers")
     )
+    return out.join(dim_restaurant, "restaurant_id").select("restaurant_name", "order_count", "approx_customers")
 
 
 def amount_quantiles(fact: DataFrame, dim_restaurant: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.cleaning import collapse_spaces
 from tiffin.functions.keys import surrogate_key
 from tiffin.operators.marts import rank_top_k
-
+from tiffin.schema import STAGED_COLUMNS
 
 
 def _is(sentiment: str):
@@ -256,3 +256,49 @@ def weekly_category_sentiment(fact: DataFrame, dim_category: DataFrame) -> DataF
     return out.select(
         "week_start", "category", "order_count", "negative_count", (F.col("negative_count") / F.col("order_count")).alias("negative_share")
     )
+
+
+def repeat_customer_rate(fact: DataFrame, dim_restaurant: DataFrame, days: int = 30) -> DataFrame:
+    """Share of each restaurant's customers who order from it again on a later
+    day, at most `days` after. If any two orders are that close, then so are two
+    that follow each other, so each day is compared with the one before."""
+    visits = fact.where("customer_id <> ''").select("restaurant_id", "customer_id", "order_date").distinct()
+    before = F.lag("order_date").over(Window.partitionBy("restaurant_id", "customer_id").orderBy("order_date"))
+    back = F.coalesce(F.datediff("order_date", before) <= days, F.lit(False))
+    customers = visits.withColumn("back", back).groupBy("restaurant_id", "customer_id").agg(F.max("back").alias("back"))
+    counts = customers.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("customers"), F.count_if("back").alias("repeat_customers"))
+    ratings = fact.groupBy("restaurant_id").agg(F.avg("ratings").alias("avg_rating"))
+    known = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("customers", "repeat_customers")]
+    out = dim_restaurant.join(ratings, "restaurant_id", "left").join(counts, "restaurant_id", "left")
+    return out.select("restaurant_id", "restaurant_name", *known, (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"), "avg_rating")
+
+
+def cancellation_reasons(fact: DataFrame, dim_order_status: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Feedback topics and sentiments of cancelled and undelivered orders beside
+    those of delivered ones, as counts and as shares of each status."""
+    statuses = {"cancelled": "Cancelled", "not_delivered": "Not delivered", "delivered": "Delivered"}
+    counts = fact.groupBy("order_status_id", "category_id", "feedback_sentiment").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.join(dim_order_status, "order_status_id").join(dim_category, "category_id").where(F.col("order_status").isin([*statuses.values()]))
+    of_status = [F.sum(F.when(F.col("order_status") == s, F.col("n")).otherwise(0)).cast("long").alias(f"{k}_count") for k, s in statuses.items()]
+    pairs = named.groupBy("category", "feedback_sentiment").agg(*of_status)
+    # One row per topic and sentiment is left, so the totals are a small window.
+    totals = {k: F.sum(f"{k}_count").over(Window.partitionBy()) for k in statuses}
+    shares = [F.when(t > 0, F.col(f"{k}_count") / t).alias(f"{k}_share") for k, t in totals.items()]
+    return pairs.select("category", "feedback_sentiment", *(f"{k}_count" for k in statuses), *shares)
+
+
+def resend_amount_changes(good: DataFrame, drop_files: DataFrame) -> DataFrame:
+    """Orders that a later file sends with another amount than the file before.
+
+    `good` has the staged good lines. Lines are the same order if all staged
+    columns but the amount agree; the last line of a file counts for it.
+    """
+    same = [c for c in STAGED_COLUMNS if c not in ("amount", "order_id")]
+    sent = good.groupBy(*same, "file_id").agg(F.max(F.struct("src_line", "ds", "order_id", "amount")).alias("sent"))
+    sent = sent.join(drop_files.select("file_id", "landed_at"), "file_id")
+    before = F.lag("sent").over(Window.partitionBy(*same).orderBy("sent.ds", "landed_at", "file_id"))
+    changed = sent.withColumn("before", before).where(F.col("before.amount") != F.col("sent.amount"))
+    return changed.select(
+        "sent.order_id", "file_id", F.col("before.order_id").alias("old_order_id"), F.col("before.amount").alias("old_amount"),
+        F.col("sent.amount").alias("new_amount"), F.col("before.ds").alias("old_ds"), F.col("sent.ds").alias("new_ds"),
+    )

@@ -92,12 +92,11 @@ def quarantine(staged_lines: DataFrame) -> DataFrame:
 def dedup_orders(good: DataFrame) -> DataFrame:
     """Identical staged rows collapse to one.
 
-    The content id is an injective encoding of every other staged column,
-    so deduplicating on it equals a whole-row DISTINCT while shuffling on a
-    single short key; partial aggregation removes copies map-side, so a hot
-    order cannot pile up in one task.
+    All columns are grouping keys, so Spark plans hash aggregates and no sort;
+    copies are removed before the shuffle, so a hot order cannot pile up in
+    one task.
     """
-    return good.select(*STAGED_COLUMNS).dropDuplicates(["order_id"])
+    return good.select(*STAGED_COLUMNS).distinct()
 
 
 def stg_orders(staged_lines: DataFrame) -> DataFrame:

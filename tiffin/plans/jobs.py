@@ -9,6 +9,8 @@ read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import approx, classify, insights, marts, quality, staging
@@ -282,6 +284,21 @@ def weekly_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return insights.weekly_category_sentiment(m.fct_orders, m.dim_category)
 
 
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return insights.repeat_customer_rate(m.fct_orders, m.dim_restaurant)
+
+
+def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return insights.cancellation_reasons(m.fct_orders, m.dim_order_status, m.dim_category)
+
+
+def resend_amount_changes(spark: SparkSession, root: str) -> DataFrame:
+    good = staging.good_lines(models(spark, root).staged_lines)
+    return insights.resend_amount_changes(good, tables.drop_files(spark, root))
+
+
 # --- estimates ----------------------------------------------------------------
 
 
@@ -304,10 +321,11 @@ def approx_feedback_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingests the latest drop date into a fresh warehouse and returns the
-    replaced raw table."""
+    replaced raw table; the number of rows loaded is logged."""
     from tiffin.sources.ingest import daily_ingest as ingest
 
-    raw, _ = ingest(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "daily_ingest"))
+    raw, loaded = ingest(spark, tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "daily_ingest"))
+    logging.getLogger(__name__).info("daily_ingest loaded %d rows", loaded)
     return raw
 
 

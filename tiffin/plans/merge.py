@@ -1,67 +1,61 @@
 """Incremental upsert of staged orders into a stored staged table.
 
-The stored table is partitioned by `first_ds`, the drop date whose lines
-first produced the row.  Merging a date inserts the date's staged rows whose
-content id is not stored yet (an anti join on the id) and leaves stored rows
-untouched; a date merged twice inserts nothing.  Finished dates are recorded
-in `_merged/`, so a restart resumes at the first unmerged date; a date whose
-insert was interrupted is simply merged again.
+The stored table is partitioned by `first_ds`, a drop date whose lines produce
+the row. Merging dates inserts the staged rows whose content id isn't stored
+for the same or an earlier date, and leaves stored rows untouched. An older
+drop that arrives late thus adds a row with the earlier date, and reading takes
+the earliest. Merged files are recorded in `_merged/`: a restart resumes at the
+first unmerged date, and a date that gains a file is merged again, which adds
+only what is new.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import staging
 from tiffin.schema import STAGED_COLUMNS
-from tiffin.sources.ingest import drop_dates
+from tiffin.sources.ingest import date_groups, new_files, read_or_none
 from tiffin.sources.lines import accepted_rows, type_lines
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+def staged_for_dates(drop_files: DataFrame, order_drops: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Staged orders of the dates' lines, each with the earliest of the dates."""
+    files = drop_files.where(F.col("ds").isin(list(dates)))
+    rows = order_drops.where(F.col("ds").isin(list(dates)))
+    good = staging.good_lines(staging.stage_lines(type_lines(accepted_rows(rows, files))))
+    return good.groupBy(*STAGED_COLUMNS).agg(F.min("ds").alias("first_ds"))
 
 
-def staged_for_date(drop_files: DataFrame, order_drops: DataFrame, ds: dt.date) -> DataFrame:
-    """Staged orders of one drop date's lines, deduplicated by content."""
-    files = drop_files.where(F.col("ds") == F.lit(ds))
-    rows = order_drops.where(F.col("ds") == F.lit(ds))
-    return staging.stg_orders(staging.stage_lines(type_lines(accepted_rows(rows, files))))
-
-
-def merge_date(spark: SparkSession, drop_files: DataFrame, order_drops: DataFrame, table: str, ds: dt.date) -> None:
-    """Inserts the date's staged rows whose order_id the table lacks."""
-    new = staged_for_date(drop_files, order_drops, ds)
-    stored = _read_or_none(spark, table)
+def merge_dates(spark: SparkSession, drop_files: DataFrame, order_drops: DataFrame, table: str, dates: Sequence[dt.date]) -> None:
+    """Inserts the dates' staged rows that the table lacks."""
+    new = staged_for_dates(drop_files, order_drops, dates)
+    stored = read_or_none(spark, table)
     if stored is not None:
-        new = new.join(stored.select("order_id"), "order_id", "left_anti")
-    new.select(*STAGED_COLUMNS, F.lit(ds).alias("first_ds")).write.mode("append").partitionBy("first_ds").parquet(table)
+        known = stored.where(F.col("first_ds") <= max(dates)).select(F.col("order_id").alias("known_id"), F.col("first_ds").alias("known_ds"))
+        new = new.join(known, (F.col("order_id") == F.col("known_id")) & (F.col("known_ds") <= F.col("first_ds")), "left_anti")
+    new.select(*STAGED_COLUMNS, "first_ds").write.mode("append").partitionBy("first_ds").parquet(table)
 
 
-def merge_staged_orders(spark: SparkSession, drop_files: DataFrame, order_drops: DataFrame, warehouse: str) -> DataFrame:
-    """Merges every unmerged drop date in ascending order and returns the
-    stored staged table."""
+def merge_staged_orders(
+    spark: SparkSession, drop_files: DataFrame, order_drops: DataFrame, warehouse: str, dates_per_job: int = 16
+) -> DataFrame:
+    """Merges every date with unmerged files in ascending order, some dates at a
+    time, and returns the stored staged table."""
     warehouse = warehouse.rstrip("/")
     table, log = f"{warehouse}/stg_orders", f"{warehouse}/_merged"
-    done = _read_or_none(spark, log)
-    merged = {r[0] for r in done.select("ds").collect()} if done is not None else set()
-    for ds in drop_dates(drop_files):
-        if ds in merged:
-            continue
-        merge_date(spark, drop_files, order_drops, table, ds)
-        spark.createDataFrame([(ds,)], "ds date").write.mode("append").parquet(log)
-    stored = _read_or_none(spark, table)
+    for group in date_groups(new_files(spark, drop_files, log), dates_per_job):
+        files = drop_files.where(F.col("ds").isin(group)).select("file_id", "ds")
+        merge_dates(spark, drop_files, order_drops, table, group)
+        files.write.mode("append").parquet(log)
+    stored = read_or_none(spark, table)
     if stored is None:
         return spark.createDataFrame([], staging_schema_with_first_ds())
-    return stored.select(*STAGED_COLUMNS, "first_ds")
+    return stored.groupBy(*STAGED_COLUMNS).agg(F.min("first_ds").alias("first_ds"))
 
 
 def staging_schema_with_first_ds() -> str:

@@ -12,18 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by `spark.checkpoint.dir`.
+    """The folder shared by all executors, which `spark.checkpoint.dir` names.
 
-    Only when the session names none (a local run) is a fresh folder made
-    and set, so lineage cuts and written tables always land where every
-    executor can read them.
+    It must be set before the session starts; a folder chosen later could be
+    one that only this machine sees.
     """
-    d = spark.conf.get(CHECKPOINT_CONF, None)
+    d = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="tiffin-")
-        spark.conf.set(CHECKPOINT_CONF, d)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
@@ -35,8 +31,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def local_session(cores: int = 8, app: str = "tiffin") -> SparkSession:
-    """A local session sized for small inputs."""
-    return (
+    """A local session sized for small inputs. Its checkpoint folder is a new
+    temporary one, unless Spark's own settings name a folder."""
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -46,3 +43,6 @@ def local_session(cores: int = 8, app: str = "tiffin") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+    if not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+    return spark

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tiffin.operators import classify, marts, staging
 from tiffin.sources.headers import accepted_files
-from tiffin.sources.ingest import land_dates, replace_raw_table, typed_snapshot
+from tiffin.sources.ingest import land_dates, replace_raw_table, snapshot, typed_snapshot
 from tiffin.sources.lines import type_lines
 
 ORDER_DROPS_SCHEMA = T.StructType(
@@ -69,13 +69,14 @@ def ingest_new_drops(
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch rewrites its own folder, so it is kept exactly once.
-        batch.write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy("ds").parquet(f"{arrived}/batch={batch_id}")
         touched = [r[0] for r in batch.select("ds").distinct().collect()]
         if not touched:
             return
-        seen = spark.read.parquet(arrived).drop("batch")
+        # Only the folders of the touched dates are read again.
+        seen = spark.read.schema(ORDER_DROPS_SCHEMA).option("recursiveFileLookup", False).parquet(arrived)
         land_dates(drop_files, seen, warehouse, touched)
-        newest = spark.read.parquet(f"{warehouse}/parquet").agg(F.max("ds")).first()[0]
+        newest = snapshot(spark, warehouse).agg(F.max("ds")).first()[0]
         if newest is not None:
             replace_raw_table(spark, warehouse, newest)
 
