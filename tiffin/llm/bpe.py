@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tiffin.llm import wordhash
 
 #: A worker forgets the words that it has encoded when there are more than these.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 END = "</w>"
 
 

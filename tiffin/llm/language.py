@@ -56,7 +56,7 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(BinaryType())
 def _packed_presence(texts: pa.Array) -> pa.Array:
-    return pa.array([np.packbits(row > 0).tobytes() for part in wordhash.slices(texts, 1 << 18) for row in presence(part[:256])], pa.binary())
+    return pa.array([np.packbits(row > 0).tobytes() for part in wordhash.slices(texts, 1 << 18, 128) for row in presence(part)], pa.binary())
 
 
 def _unpacked(rows: list) -> np.ndarray:
@@ -78,11 +78,10 @@ class LanguageModel:
         @F.arrow_udf(kind)
         def predict(texts: pa.Array) -> pa.Array:
             best, score = [np.zeros(0, int)], [np.zeros(0)]
-            for part in wordhash.slices(texts, 1 << 18):
-                for i in range(0, len(part), 128):
-                    scores = _normalised(presence(part[i : i + 128])) @ weights
-                    best.append(scores.argmax(axis=1))
-                    score.append(scores.max(axis=1).clip(0, 1))
+            for part in wordhash.slices(texts, 1 << 18, 128):
+                scores = _normalised(presence(part)) @ weights
+                best.append(scores.argmax(axis=1))
+                score.append(scores.max(axis=1).clip(0, 1))
             return pa.StructArray.from_arrays(
                 [pa.array(languages[np.concatenate(best)].astype(object), pa.string()), pa.array(np.concatenate(score).astype(float))], ["lang", "score"]
             )

@@ -10,7 +10,7 @@ the heuristics abstain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,10 +83,8 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shares, features.reshape(-1, PLACES) / np.maximum(np.diff(first), 1)[:, None]
 
 
-def _parts(texts: pa.Array):
-    for part in wordhash.slices(texts, 1 << 20):
-        for i in range(0, len(part), 512):
-            yield _measure(part[i : i + 512])
+def _parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return map(_measure, wordhash.slices(texts, 1 << 19, 512))
 
 
 @F.arrow_udf(StringType())

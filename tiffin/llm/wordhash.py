@@ -44,13 +44,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
-    """The column in order, in parts of about `size` bytes and 4,096 texts at most."""
+def slices(column: pa.Array, size: int = 1 << 20, rows: int = 4096) -> Iterator[pa.Array]:
+    """The column in order, in parts of about `size` bytes and `rows` texts at most."""
     _, offsets = utf8(column)
     start = 0
     while start < len(column):
         end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-        end = min(max(end, start + 1), start + 4096, len(column))
+        end = min(max(end, start + 1), start + rows, len(column))
         yield column.slice(start, end - start)
         start = end
 
