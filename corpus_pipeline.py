@@ -39,7 +39,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents by the target weights of domains and languages, each at most once."""
-    return mixing.mix(docs, mixing.LEVELS, mixing.WEIGHTS, share=MIXED_SHARE).select(docs.columns)
+    return mixing.mix(docs, mixing.document_levels(), mixing.WEIGHTS, share=MIXED_SHARE).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

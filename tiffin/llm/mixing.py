@@ -125,9 +125,15 @@ def _sent_everywhere(plan: DataFrame) -> DataFrame:
     return F.broadcast(plan) if plan.limit(BROADCAST_LEAVES + 1).count() <= BROADCAST_LEAVES else plan
 
 
-#: A source's number names its domain: five sources in a row belong to one.
-DOMAIN = F.concat(F.lit("domain"), F.floor(F.regexp_extract(F.col("source"), r"(\d+)$", 1).try_cast("int") / 5))
-LEVELS = {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
+def domain() -> Column:
+    """A source's number names its domain: five sources in a row belong to one."""
+    return F.concat(F.lit("domain"), F.floor(F.regexp_extract(F.col("source"), r"(\d+)$", 1).try_cast("int") / 5))
+
+
+def document_levels() -> dict[str, Column]:
+    return {"domain": domain(), "lang": F.col("lang"), "source": F.col("source")}
+
+
 WEIGHTS = {("domain0",): 4, ("domain1",): 3, ("domain2",): 2, ("domain3",): 1} | {
     (f"domain{i}", lang): w for i in range(4) for lang, w in (("en", 4), ("de", 2), ("fr", 2), ("es", 1))
 }
@@ -137,5 +143,5 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Choose documents for half as many tokens as there are, in up to four
     epochs, by the target weights of domains and languages."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    mixed = mix(docs.select("doc_id", "text", "lang", "source"), LEVELS, WEIGHTS, share=0.5, epochs=4)
-    return mixed.select("doc_id", DOMAIN.alias("domain"), "lang", "source", tokens_of(F.col("text")).alias("n_tokens"), "copies")
+    mixed = mix(docs.select("doc_id", "text", "lang", "source"), document_levels(), WEIGHTS, share=0.5, epochs=4)
+    return mixed.select("doc_id", domain().alias("domain"), "lang", "source", tokens_of(F.col("text")).alias("n_tokens"), "copies")
