@@ -180,10 +180,11 @@ def _seat(counts: DataFrame) -> Seating:
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(known: pa.Table, blocks: pa.Table) -> pa.Table:
-    """Add up the logarithms of a block's texts."""
+def _score(known: pa.Table, blocks: pa.Table, tokens: float) -> pa.Table:
+    """Add up the logarithms of a block's texts; `tokens` divides counts plus one."""
     order = np.argsort(known["at"].to_numpy())
-    seen, base, model = (known[c].to_numpy()[order] for c in ("seen", "base", "model"))
+    total, model = (known[c].to_numpy()[order] for c in ("total", "model"))
+    seen, base = total > 0, np.log10((total + 1) / tokens)
     ids, train, sizes, items = (blocks[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("ids", "train", "sizes", "items"))
     start = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
     sums = [np.add.reduceat(x[items], start) for x in (seen.astype(np.int64), base, model)]
@@ -202,24 +203,31 @@ def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id"
     docs.select(F.col(key).cast("long").alias("id"), train.alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(_blocks, _BLOCK).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("at", "pair"))
-    pairs = pairs.select("block", "at", F.col("pair.words").alias("word"), F.col("pair.kinds").alias("kind"), F.col("pair.counts").alias("n"))
+    # Most of what is shuffled are these rows, so the kind shares a number with the place or the count.
+    kind = F.col("pair.kinds").cast("long")
+    pairs = pairs.select("block", F.col("pair.words").alias("word"), (F.col("at") * KINDS + kind).alias("place"), (F.col("pair.counts") * KINDS + kind).alias("tally"))
 
-    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)]
+    n_of = F.floor(F.col("tally") / KINDS)
+    by_kind = [F.sum(F.when(F.col("tally") % KINDS == k, n_of).otherwise(0)) for k in range(KINDS)]
     # A block has each pair once, so nothing could be added up before the shuffle.
-    counted = pairs.select("word", "kind", "n").repartition("word").groupBy("word")
-    counted.agg(F.array(*by_kind).alias("counts"), F.sum("n").alias("total")).write.parquet(f"{folder}/counts")
+    counted = pairs.select("word", "tally").repartition("word").groupBy("word")
+    counted.agg(F.array(*by_kind).alias("counts"), F.sum(n_of).alias("total")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     seating = _seat(counts)
     n = int(sum(seating.customers))
 
     model = counts.select("word", "total", seating.column(1, F.col("word"), F.col("counts")).alias("chances"))
-    known = pairs.select("block", "at", "word", "kind").join(model, "word").select(
-        "block", "at", (F.col("total") > 0).alias("seen"),
-        F.log10((F.col("total") + 1) / F.lit(float(n + seating.vocabulary + 1))).alias("base"),
-        F.log10(F.get("chances", F.col("kind"))).alias("model"),
+    known = pairs.select("block", "place", "word").join(model, "word").select(
+        "block", F.floor(F.col("place") / KINDS).alias("at"), "total",
+        F.log10(F.get("chances", (F.col("place") % KINDS).cast("int"))).alias("model"),
     )
     texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "train", "sizes", "items")
-    return known.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(_score, _SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
+    tokens = float(n + seating.vocabulary + 1)
+
+    def score(known: pa.Table, blocks: pa.Table) -> pa.Table:
+        return _score(known, blocks, tokens)
+
+    return known.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(score, _SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
