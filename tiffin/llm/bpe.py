@@ -49,11 +49,12 @@ class WordEncoder:
         self.ranks = {pair: i for i, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        #: The longest token that begins with two given letters.
+        #: The longest token that begins with three or six given letters.
         self.reach: dict[str, int] = {}
         for token in self.ids:
-            length = len(token.removesuffix(END)) or len(token)
-            self.reach[token[:2]] = max(length, self.reach.get(token[:2], 1))
+            letters = token.removesuffix(END) or token
+            for n in (3, 6):
+                self.reach[letters[:n]] = max(len(letters), self.reach.get(letters[:n], 0))
         self._number_merges(pairs)
         self.letters = _byte_letters()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -81,6 +82,10 @@ class WordEncoder:
         for (a, b), (_, new) in zip(pairs, made):
             self.halves[:, new] = number[a], number[b]
         self.merge_keys, self.merge_results = np.array(sorted(made)).T.copy()
+        #: For exact merging: pairs of ids, and the rank and the id that each merges to.
+        self.most = max(self.ids.values()) + 2
+        ranked = sorted((self.ids[a] * self.most + self.ids[b], i, self.ids[a + b]) for (a, b), i in self.ranks.items())
+        self.pair_keys, self.pair_ranks, self.pair_ids = np.array(ranked).T.copy()
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Exact merging: always the pair of the lowest rank, from the left."""
@@ -113,6 +118,49 @@ class WordEncoder:
                     heappush(waiting, (self.ranks[pair], a, *pair))
         return [s for s in symbols if s]
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair of ids is among the merges, and its rank; the number of
+        merges if the two don't merge."""
+        keys = left * self.most + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return at, np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.ranks))
+
+    def merge_together(self, words: list[list[int]]) -> list[list[int]]:
+        """Exact merging of many short words, given as ids of their letters. Each
+        step merges the leftmost pair of the lowest rank in every word."""
+        found: list[list[int]] = [[]] * len(words)
+        sizes, at = np.array([len(w) for w in words], np.int64), np.arange(len(words))
+        ids = np.fromiter(chain.from_iterable(words), np.int64)
+        never = len(self.ranks)
+        ranks = np.full(len(ids), never)
+        ranks[:-1] = self._ranks_of(ids[:-1], ids[1:])[1]
+        ranks[np.cumsum(sizes) - 1] = never
+        while len(at):
+            start = np.cumsum(sizes) - sizes
+            least = np.minimum.reduceat(ranks, start)
+            done = least == never
+            if done.any():
+                for word, i, n in zip(at[done].tolist(), start[done].tolist(), sizes[done].tolist()):
+                    found[word] = ids[i : i + n].tolist()
+                kept = np.repeat(~done, sizes)
+                ids, ranks, sizes, at, least = ids[kept], ranks[kept], sizes[~done], at[~done], least[~done]
+                if not len(at):
+                    break
+            word_of = np.repeat(np.arange(len(at)), sizes)
+            lowest = np.flatnonzero(ranks == least[word_of])
+            lowest = lowest[np.concatenate([[True], np.diff(word_of[lowest]) > 0])]
+            ids[lowest] = self.pair_ids[self._ranks_of(ids[lowest], ids[lowest + 1])[0]]
+            kept = np.ones(len(ids), bool)
+            kept[lowest + 1] = False
+            ids, ranks, word_of = ids[kept], ranks[kept], word_of[kept]
+            sizes = sizes - 1
+            lowest -= np.arange(len(lowest))
+            for left in (lowest - 1, lowest):
+                left = left[(left >= 0) & (left < len(ids) - 1)]
+                ranks[left] = np.where(word_of[left] == word_of[left + 1], self._ranks_of(ids[left], ids[left + 1])[1], never)
+            ranks[-1] = never
+        return found
+
     def symbols(self, token: str) -> list[str]:
         """The letters of a token; the mark of a word's end belongs to the last."""
         if token.endswith(END) and len(token) > len(END):
@@ -123,7 +171,8 @@ class WordEncoder:
         """The longest tokens from the left; None if some part is in no token."""
         found, i, size = [], 0, len(word)
         while i < size:
-            for j in range(min(size, i + self.reach.get(word[i : i + 2], 1)), i, -1):
+            reach = self.reach.get(word[i : i + 6]) or min(self.reach.get(word[i : i + 3], 2), 5)
+            for j in range(min(size, i + reach), i, -1):
                 token = self.ids.get(word[i:j] + END if j == size else word[i:j])
                 if token is not None:
                     break
@@ -167,7 +216,8 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are not yet known, all at once."""
-        written = ["".join(map(self.letters.__getitem__, w.encode())) for w in words]
+        # Printable ASCII letters stand for themselves.
+        written = [w if w.isascii() and w.isprintable() and " " not in w else "".join(map(self.letters.__getitem__, w.encode())) for w in words]
         proposed = [self.propose(w) for w in written]
         lengths = np.array([len(p or ()) for p in proposed], np.int64)
         flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64)
@@ -176,8 +226,12 @@ class WordEncoder:
         wrong = np.array([p is None or len(p) == 1 and not self._is_whole(p[0]) for p in proposed], bool)
         apart = self.kept_apart(flat[:-1][inner], flat[1:][inner])
         wrong[owner[1:][inner][~apart]] = True
-        for word, letters, ids, bad in zip(words, written, proposed, wrong.tolist(), strict=True):
-            self.known[word] = tuple(self.ids[t] for t in self.merge(self.symbols(letters + END)) if t in self.ids) if bad else tuple(ids)
+        self.known.update((word, tuple(ids)) for word, ids, bad in zip(words, proposed, wrong.tolist()) if not bad)
+        failing = [(words[i], self.symbols(written[i] + END)) for i in np.flatnonzero(wrong)]
+        short = [(word, [self.ids.get(s, -1) for s in symbols]) for word, symbols in failing if len(symbols) <= 64]
+        merged = self.merge_together([ids for _, ids in short])
+        self.known.update((word, tuple(i for i in ids if i >= 0)) for (word, _), ids in zip(short, merged))
+        self.known.update((word, tuple(self.ids[t] for t in self.merge(symbols) if t in self.ids)) for word, symbols in failing if len(symbols) > 64)
 
     def _learn_chunks(self, chunks: list[str]) -> None:
         """Encode runs of text without white space that are not yet known."""
@@ -186,9 +240,10 @@ class WordEncoder:
         if len(self.chunks) > REMEMBERED:
             self.chunks = {t: (i,) for t, i in self.special.items()}
         # Lowered letter by letter, so a final sigma is like any other.
-        split = [self.words_of(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
+        split = [*map(self.words_of, unicodedata.normalize("NFC", " ".join(chunks)).replace("Σ", "σ").lower().split(" "))]
         self.learn(sorted(set(chain.from_iterable(split)) - self.known.keys()))
-        self.chunks.update((c, tuple(chain.from_iterable(map(self.known.__getitem__, words)))) for c, words in zip(chunks, split))
+        known = self.known
+        self.chunks.update((c, known[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(known.__getitem__, words)))) for c, words in zip(chunks, split))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text. Special tokens in a text keep their own ids."""
@@ -241,7 +296,8 @@ class Tokenizer:
                     lengths.append(len(found))
             return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(ids)))
 
-        return encoded(text)
+        # Spark repeats a deterministic function for every column that uses its result.
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The tokens as text, joined by spaces, with the marks of word ends."""
