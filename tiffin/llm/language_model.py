@@ -200,7 +200,7 @@ def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id"
     texts every token is equally unlikely.
     """
     spark = docs.sparkSession
-    docs.select(F.col(key).cast("long").alias("id"), train.alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(_blocks, _BLOCK).write.parquet(f"{folder}/blocks")
+    docs.select(F.col(key).cast("long").alias("id"), train.alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(_blocks, _BLOCK).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("at", "pair"))
     # Most of what is shuffled are these rows, so the kind shares a number with the place or the count.
@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id"
     by_kind = [F.sum(F.when(F.col("tally") % KINDS == k, n_of).otherwise(0)) for k in range(KINDS)]
     # A block has each pair once, so nothing could be added up before the shuffle.
     counted = pairs.select("word", "tally").repartition("word").groupBy("word")
-    counted.agg(F.array(*by_kind).alias("counts"), F.sum(n_of).alias("total")).write.parquet(f"{folder}/counts")
+    counted.agg(F.array(*by_kind).alias("counts"), F.sum(n_of).alias("total")).write.option("compression", "zstd").parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     seating = _seat(counts)
     n = int(sum(seating.customers))
