@@ -75,6 +75,28 @@ def test_near_copies(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_behind_an_unrelated_first_document(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "sketches", lambda text: F.array(F.length(text).cast("long") * 0))
+    docs = table(spark, [prose(1), prose(2), prose(2) + " more", prose(3)])
+    assert dict(map(tuple, near_copies.near_copy_classes(docs).collect())) == {0: 0, 1: 1, 2: 1, 3: 3}
+
+
+def test_blocks_link_what_all_pairs_link():
+    r = random.Random(7)
+    texts = [np.array([r.randrange(9) if r.random() < 0.12 else w for w in range(k, k + 30)], np.int32) for k in (0, 0, 0, 3, 3, 90) * 8]
+    n = len(texts)
+    apart = near_copies.link_apart(np.arange(n), np.zeros(n, int), texts, [{1}] * n, 1)
+    near = [(i, j) for i in range(n) for j in range(i) if edit_distance(texts[i].tolist(), texts[j].tolist()) <= 6]
+
+    def classes(links):
+        labels = list(range(n))
+        for i, j in links:
+            labels = [labels[i] if x == labels[j] else x for x in labels]
+        return {frozenset(i for i in range(n) if labels[i] == x) for x in labels}
+
+    assert classes(apart) == classes(near) and 1 < len(classes(near)) < n
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
