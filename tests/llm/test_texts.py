@@ -97,6 +97,11 @@ def test_blocks_link_what_all_pairs_link():
     assert classes(apart) == classes(near) and 1 < len(classes(near)) < n
 
 
+def test_exact_copies_with_a_missing_id_stay_one_class(spark):
+    docs = table(spark, [prose(1)] * 4).withColumn("doc_id", F.expr("nullif(doc_id, 2)"))
+    assert {r.class_id for r in near_copies.near_copy_classes(docs).collect()} == {0}
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 

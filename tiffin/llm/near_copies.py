@@ -217,12 +217,14 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """`key` and `class_id`, the smallest key of a document's class, for each row.
 
     Exact copies belong to one class, and so do near copies and what is linked
-    through them. A null text, or one without words, has no near copies.
+    through them. A null text, or one without words, has no near copies. Rows without
+    a key never name a class that has a key.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     copies = docs.select("id", F.md5("text").alias("digest"))
     texts = docs.select("id", F.md5("text").alias("digest"), sketches("text").alias("sketches")).where("digest is not null")
-    firsts = texts.groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("first")).select("digest", "first.*").checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "sketches")).alias("first")
+    firsts = texts.groupBy("digest").agg(first).select("digest", "first.id", "first.sketches").checkpoint()
 
     marked = firsts.select("id", F.explode("sketches").alias("sketch")).distinct()
     shared = marked.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
