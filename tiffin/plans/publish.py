@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None, partition_by: list[str] | None = None) -> int:
-    """Fully replaces the table at `path` and returns the rows written.
+def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None, partition_by: list[str] | None = None, keep_others: bool = False) -> int:
+    """Fully replaces the table at `path` and returns the rows written. With
+    `keep_others`, partitions that get no rows stay as they are.
 
     The count is observed on the write itself, so the data is not scanned
     a second time to report it.
@@ -17,7 +18,7 @@ def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None,
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    w = out.write.mode("overwrite")
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -74,7 +74,7 @@ def ingest_new_drops(
         if not touched:
             return
         # Only the folders of the touched dates are read again.
-        seen = spark.read.schema(ORDER_DROPS_SCHEMA).option("recursiveFileLookup", False).parquet(arrived)
+        seen = spark.read.schema(ORDER_DROPS_SCHEMA).parquet(arrived).drop("batch")
         land_dates(drop_files, seen, warehouse, touched)
         newest = snapshot(spark, warehouse).agg(F.max("ds")).first()[0]
         if newest is not None:
