@@ -27,14 +27,19 @@ def missing_to_empty(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
     return F.when(is_missing(c, tokens), F.lit("")).otherwise(c)
 
 
+def is_decimal(c: Column) -> Column:
+    """True where text is a decimal number, whatever its size. A cast to double
+    would also accept a type suffix, as in 350d."""
+    return c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+
+
 def truncated_int(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Reads raw text as a decimal and truncates it toward zero.
 
     Missing, unreadable, non-finite or out-of-range values give null.
     """
     d = c.try_cast("double")
-    # A cast to double would also accept a type suffix, as in 350d.
-    ok = (~is_missing(c, tokens)) & c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$") & d.isNotNull() & ~F.isnan(d) & (d > _INT_MIN - 1) & (d < _INT_MAX + 1)
+    ok = (~is_missing(c, tokens)) & is_decimal(c) & d.isNotNull() & ~F.isnan(d) & (d > _INT_MIN - 1) & (d < _INT_MAX + 1)
     return F.when(ok, d.cast("int"))
 
 

@@ -49,6 +49,21 @@ def category_sentiment_split(detail: DataFrame) -> DataFrame:
     )
 
 
+def rating_gain_if_fixed(detail: DataFrame) -> DataFrame:
+    """For each complaint, the overall mean rating now, and what it would be if its
+    orders had the mean rating of positive feedback. Both follow from sums and
+    counts, so orders are read for the totals and for the complaints only once each."""
+    rated = detail.where(F.col("ratings").isNotNull())
+    positive = F.when(_is("Positive"), F.col("ratings"))
+    totals = rated.agg(F.struct(F.sum("ratings").alias("sum"), F.count(F.lit(1)).alias("n"), F.avg(positive).alias("positive")).alias("all")).scalar()
+    pairs = rated.where(_is("Negative")).groupBy("category", "feedback").agg(F.count(F.lit(1)).alias("rated_count"), F.sum("ratings").alias("_sum"))
+    fixed = (totals["sum"] - F.col("_sum") + F.col("rated_count") * totals["positive"]) / totals["n"]
+    return pairs.select(
+        "category", "feedback", "rated_count", (F.col("_sum") / F.col("rated_count")).alias("avg_rating"),
+        (totals["sum"] / totals["n"]).alias("current_rating"), fixed.alias("rating_if_fixed"),
+    )
+
+
 def low_rating_share_by_category(detail: DataFrame, low: int = 2) -> DataFrame:
     """Share of rated orders with a rating of at most `low`, per category."""
     g = detail.groupBy("category").agg(

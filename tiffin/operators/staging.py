@@ -14,6 +14,8 @@ from tiffin.functions.cleaning import (
     clamp_rating,
     clean_items,
     in_domain,
+    is_decimal,
+    is_missing,
     normalize_mode,
     normalize_status,
     parse_date,
@@ -21,7 +23,7 @@ from tiffin.functions.cleaning import (
     trim_spaces,
 )
 from tiffin.functions.keys import content_order_id, short_order_id
-from tiffin.schema import ORDER_STATUSES, PAYMENT_MODES, STAGED_COLUMNS
+from tiffin.schema import ORDER_STATUSES, PAYMENT_MODES, REQUIRED_COLUMNS, STAGED_COLUMNS
 
 LINEAGE = ("file_id", "src_line", "ds")
 
@@ -104,6 +106,33 @@ def stg_orders(staged_lines: DataFrame) -> DataFrame:
     return dedup_orders(good_lines(staged_lines))
 
 
+def raw_column_profile(lines: DataFrame) -> DataFrame:
+    """Per drop date and raw column: lines, missing and unreadable values, and
+    different texts.
+
+    Columns become rows, and equal values of a date are counted together first, so
+    all columns share one shuffle and each different text is judged once.
+    """
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in REQUIRED_COLUMNS))
+    counted = lines.select("ds", F.explode(values).alias("v")).groupBy("ds", "v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    name, value = F.col("column_name"), F.col("value")
+    readable = (
+        F.when(name == "date", parse_date(value).isNotNull())
+        .when(name == "time", parse_time(value).isNotNull())
+        .when(name == "mode", in_domain(normalize_mode(value), PAYMENT_MODES))
+        .when(name == "Status", in_domain(normalize_status(value), ORDER_STATUSES))
+        .when(name.isin("amount", "ratings"), is_decimal(value))
+        .otherwise(True)
+    )
+    judged = counted.withColumns({"missing": is_missing(value), "readable": readable})
+    return judged.groupBy("ds", "column_name").agg(
+        F.sum("n").alias("line_count"),
+        F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("missing_count"),
+        F.sum(F.when(~F.col("missing") & ~F.col("readable"), F.col("n")).otherwise(0)).alias("unreadable_count"),
+        F.count_if(~F.col("missing")).alias("distinct_count"),
+    )
+
+
 def late_arrivals(staged_lines: DataFrame, min_days: int = 2) -> DataFrame:
     """Lines whose parsed order date is at least `min_days` before the drop
     date that delivered them."""

@@ -11,6 +11,8 @@ are distributed and scoring is a projection over the texts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
@@ -77,9 +79,10 @@ def train(labels: DataFrame, num_features: int = 1 << 16, reg: float = 0.001) ->
     return PipelineModel.load(path)
 
 
-def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """feedback, category, feedback_sentiment and confidence (the product
-    of the two predicted classes' probabilities) for each text."""
+    of the two predicted classes' probabilities) for each text, after the
+    columns to keep."""
     cat_idx, sent_idx = model.stages[5], model.stages[7]
     decode = [
         IndexToString(inputCol="_category_pred", outputCol="category", labels=cat_idx.labels),
@@ -87,7 +90,7 @@ def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
     ]
     scored = PipelineModel(stages=model.stages[:5] + [model.stages[6], model.stages[8]] + decode).transform(texts)
     conf = F.array_max(vector_to_array("_category_prob")) * F.array_max(vector_to_array("_sentiment_prob"))
-    return scored.select("feedback", "category", "feedback_sentiment", conf.alias("confidence"))
+    return scored.select(*keep, "feedback", "category", "feedback_sentiment", conf.alias("confidence"))
 
 
 def unclassified_texts(classified: DataFrame) -> DataFrame:

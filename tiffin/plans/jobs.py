@@ -13,11 +13,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import approx, classify, insights, marts, quality, staging
+from tiffin.operators import approx, classify, declared, insights, marts, quality, staging
+from tiffin.plans import published
 from tiffin.plans.models import Models
 from tiffin.plans.refresh import model_row_counts, publish_star, refresh_models as _refresh
 from tiffin.session import run_dir
-from tiffin.sources import headers, tables
+from tiffin.sources import headers, lines, tables
 
 
 def models(spark: SparkSession, root: str) -> Models:
@@ -75,6 +76,13 @@ def refresh_models(spark: SparkSession, root: str) -> DataFrame:
     return model_row_counts(spark, published)
 
 
+def query_marts(spark: SparkSession, root: str, statement: str = published.TOP_APP) -> DataFrame:
+    """Publishes all models, then answers the statement as a later session would."""
+    folder = run_dir(spark, "query_marts")
+    published.publish_models(tables.drop_files(spark, root), tables.order_drops(spark, root), folder)
+    return published.query_marts(spark, folder, statement)
+
+
 # --- landing and staging diagnostics --------------------------------------
 
 
@@ -97,6 +105,10 @@ def loaded_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return staging.loaded_row_counts(m.drop_files, m.accepted_rows)
 
 
+def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return staging.raw_column_profile(lines.distinct_lines(models(spark, root).accepted_rows))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return staging.late_arrivals(models(spark, root).staged_lines)
 
@@ -190,6 +202,12 @@ def check_mart_ranges(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_mart_ranges(m.stg_orders, m.mart_ratings_distribution, m.mart_feedback_top_app, m.mart_order_feedback_detail)
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and publishes all models, then runs every data test on them."""
+    built = published.publish_models(tables.drop_files(spark, root), tables.order_drops(spark, root), run_dir(spark, "quality_report"))
+    return declared.quality_report(built)
+
+
 # --- analyses --------------------------------------------------------------
 
 
@@ -213,6 +231,10 @@ def priority_issues(spark: SparkSession, root: str) -> DataFrame:
     return insights.priority_issues(models(spark, root).mart_order_feedback_detail)
 
 
+def rating_gain_if_fixed(spark: SparkSession, root: str) -> DataFrame:
+    return insights.rating_gain_if_fixed(models(spark, root).mart_order_feedback_detail)
+
+
 def low_rating_share_by_category(spark: SparkSession, root: str) -> DataFrame:
     return insights.low_rating_share_by_category(models(spark, root).mart_order_feedback_detail)
 
@@ -348,3 +370,9 @@ def feedback_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
     from tiffin.operators.topics import feedback_topic_classifier as classify_topics
 
     return classify_topics(models(spark, root).classified, tables.feedback_labels(spark, root))
+
+
+def mixed_feedback_topics(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators.sentences import mixed_feedback_topics as by_sentence
+
+    return by_sentence(models(spark, root).classified, tables.feedback_labels(spark, root))
