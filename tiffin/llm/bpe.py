@@ -16,12 +16,14 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tiffin.llm import wordhash
 
@@ -49,23 +51,36 @@ class WordEncoder:
         self.ranks = {pair: i for i, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        #: The longest token that begins with three or six given letters.
-        self.reach: dict[str, int] = {}
-        for token in self.ids:
-            letters = token.removesuffix(END) or token
-            for n in (3, 6):
-                self.reach[letters[:n]] = max(len(letters), self.reach.get(letters[:n], 0))
+        self._find_tokens()
         self._number_merges(pairs)
         self.letters = _byte_letters()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words_of = regex.compile(pattern).findall
         self.space = regex.compile(r"\s+")
-        #: Ids of words, and of runs of text without white space.
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.special.items()}
+        #: Ids of words, and of runs of text without white space, four bytes each.
+        self.known: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = self._special_chunks()
         self.whole: dict[int, bool] = {}
 
+    def _special_chunks(self) -> dict[str, bytes]:
+        return {t: np.int32(i).tobytes() for t, i in self.special.items()}
+
+    def _find_tokens(self) -> None:
+        """A search for the longest tokens from the left, in words that each end in a
+        line break, and the ids of single letters, inside a word and at its end."""
+        self.longest = ahocorasick.Automaton()
+        self.lengths = np.zeros(max(self.tokens) + 1, np.int64)
+        self.letter_ids = np.full((2, 512), -1)
+        for token, i in self.ids.items():
+            letters = token.removesuffix(END) or token
+            ends = letters != token
+            self.longest.add_word(letters + "\n" * ends, i)
+            self.lengths[i] = len(letters) + ends
+            if len(letters) == 1 and ord(letters) < 512:
+                self.letter_ids[int(ends), ord(letters)] = i
+        self.longest.make_automaton()
+
     def _number_merges(self, pairs: list[tuple[str, str]]) -> None:
         """Tables for the check of pairs. Tokens are numbered so that a merged token
         comes after all tokens that are merged earlier; `halves` has the two
@@ -125,12 +140,15 @@ class WordEncoder:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return at, np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.ranks))
 
-    def merge_together(self, words: list[list[int]]) -> list[list[int]]:
-        """Exact merging of many short words, given as ids of their letters. Each
-        step merges the leftmost pair of the lowest rank in every word."""
-        found: list[list[int]] = [[]] * len(words)
+    def merge_together(self, words: list[str]) -> list[bytes]:
+        """Exact merging of many short words. Each step merges the leftmost pair of the
+        lowest rank in every word. Letters without an id are left out in the end."""
+        found = [b""] * len(words)
         sizes, at = np.array([len(w) for w in words], np.int64), np.arange(len(words))
-        ids = np.fromiter(chain.from_iterable(words), np.int64)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        last = np.zeros(len(letters), int)
+        last[np.cumsum(sizes) - 1] = 1
+        ids = self.letter_ids[last, letters]
         never = len(self.ranks)
         ranks = np.full(len(ids), never)
         ranks[:-1] = self._ranks_of(ids[:-1], ids[1:])[1]
@@ -140,9 +158,9 @@ class WordEncoder:
             least = np.minimum.reduceat(ranks, start)
             done = least == never
             if done.any():
-                for word, i, n in zip(at[done].tolist(), start[done].tolist(), sizes[done].tolist()):
-                    found[word] = ids[i : i + n].tolist()
                 kept = np.repeat(~done, sizes)
+                for word, ready in zip(at[done].tolist(), _cut(ids[~kept], sizes[done])):
+                    found[word] = ready
                 ids, ranks, sizes, at, least = ids[kept], ranks[kept], sizes[~done], at[~done], least[~done]
                 if not len(at):
                     break
@@ -167,20 +185,15 @@ class WordEncoder:
             return [*token[: -len(END) - 1], token[-len(END) - 1 :]]
         return [*token]
 
-    def propose(self, word: str) -> list[int] | None:
-        """The longest tokens from the left; None if some part is in no token."""
-        found, i, size = [], 0, len(word)
-        while i < size:
-            reach = self.reach.get(word[i : i + 6]) or min(self.reach.get(word[i : i + 3], 2), 5)
-            for j in range(min(size, i + reach), i, -1):
-                token = self.ids.get(word[i:j] + END if j == size else word[i:j])
-                if token is not None:
-                    break
-            else:
-                return None
-            found.append(token)
-            i = j
-        return found
+    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest tokens from the left of all words; how many each word has; and
+        whether they make up the word."""
+        text = "\n".join(words) + "\n"
+        found = np.fromiter(chain.from_iterable(self.longest.iter_long(text)), np.int64).reshape(-1, 2)
+        sizes = np.array([len(w) + 1 for w in words], np.int64)
+        word_of = np.searchsorted(np.cumsum(sizes), found[:, 0], "right")
+        covered = np.bincount(word_of, self.lengths[found[:, 1]], len(words))
+        return found[:, 1], np.bincount(word_of, minlength=len(words)), covered == sizes
 
     def kept_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of ids, whether exact merging keeps the two apart.
@@ -218,43 +231,46 @@ class WordEncoder:
         """Encode words that are not yet known, all at once."""
         # Printable ASCII letters stand for themselves.
         written = [w if w.isascii() and w.isprintable() and " " not in w else "".join(map(self.letters.__getitem__, w.encode())) for w in words]
-        proposed = [self.propose(w) for w in written]
-        lengths = np.array([len(p or ()) for p in proposed], np.int64)
-        flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64)
+        flat, lengths, complete = self.propose(written)
         owner = np.repeat(np.arange(len(words)), lengths)
         inner = owner[1:] == owner[:-1]
-        wrong = np.array([p is None or len(p) == 1 and not self._is_whole(p[0]) for p in proposed], bool)
+        wrong = ~complete
+        single = np.flatnonzero(complete & (lengths == 1))
+        tokens, of_word = np.unique(flat[np.searchsorted(owner, single)], return_inverse=True)
+        wrong[single] = ~np.array([self._is_whole(t) for t in tokens.tolist()], bool)[of_word]
         apart = self.kept_apart(flat[:-1][inner], flat[1:][inner])
         wrong[owner[1:][inner][~apart]] = True
-        self.known.update((word, tuple(ids)) for word, ids, bad in zip(words, proposed, wrong.tolist()) if not bad)
-        failing = [(words[i], self.symbols(written[i] + END)) for i in np.flatnonzero(wrong)]
-        short = [(word, [self.ids.get(s, -1) for s in symbols]) for word, symbols in failing if len(symbols) <= 64]
-        merged = self.merge_together([ids for _, ids in short])
-        self.known.update((word, tuple(i for i in ids if i >= 0)) for (word, _), ids in zip(short, merged))
-        self.known.update((word, tuple(self.ids[t] for t in self.merge(symbols) if t in self.ids)) for word, symbols in failing if len(symbols) > 64)
+        self.known.update(zip(words, _cut(flat, lengths)))
+        failing = [i for i in np.flatnonzero(wrong).tolist() if len(written[i]) <= 64]
+        if failing:
+            self.known.update(zip((words[i] for i in failing), self.merge_together([written[i] for i in failing])))
+        for i in np.flatnonzero(wrong).tolist():
+            if len(written[i]) > 64:
+                merged = self.merge(self.symbols(written[i] + END))
+                self.known[words[i]] = np.array([self.ids[t] for t in merged if t in self.ids], np.int32).tobytes()
 
     def _learn_chunks(self, chunks: list[str]) -> None:
         """Encode runs of text without white space that are not yet known."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if len(self.chunks) > REMEMBERED:
-            self.chunks = {t: (i,) for t, i in self.special.items()}
+            self.chunks = self._special_chunks()
         # Lowered letter by letter, so a final sigma is like any other.
-        split = [*map(self.words_of, unicodedata.normalize("NFC", " ".join(chunks)).replace("Σ", "σ").lower().split(" "))]
-        self.learn(sorted(set(chain.from_iterable(split)) - self.known.keys()))
+        lowered = unicodedata.normalize("NFC", " ".join(chunks)).replace("Σ", "σ").lower().split(" ")
+        split = [[c] if c.isascii() and c.isalpha() else self.words_of(c) for c in lowered]
+        self.learn([*(set(chain.from_iterable(split)) - self.known.keys())])
         known = self.known
-        self.chunks.update((c, known[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(known.__getitem__, words)))) for c, words in zip(chunks, split))
+        self.chunks.update((c, known[words[0]] if len(words) == 1 else b"".join(map(known.__getitem__, words))) for c, words in zip(chunks, split))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text. Special tokens in a text keep their own ids."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each. Special tokens in a text keep their own ids."""
         chunks = [self._chunks_of(t) for t in texts]
         wanted = set(chain.from_iterable(chunks))
         if wanted - self.chunks.keys():
             # Those that are known may be forgotten meanwhile, so all are asked for then.
             full = len(self.known) > REMEMBERED or len(self.chunks) > REMEMBERED
-            self._learn_chunks(sorted((wanted if full else wanted - self.chunks.keys()) - self.special.keys()))
-        known = self.chunks
-        return [[i for c in text for i in known[c]] for text in chunks]
+            self._learn_chunks([*((wanted if full else wanted - self.chunks.keys()) - self.special.keys())])
+        return [b"".join(map(self.chunks.__getitem__, text)) for text in chunks]
 
     def _chunks_of(self, text: str) -> list[str]:
         """The text cut at white space and around special tokens."""
@@ -264,6 +280,15 @@ class WordEncoder:
         return self.space.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
 
+def _cut(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The ids of words in a row, four bytes each, apart; those that aren't known are left out."""
+    if (ids < 0).any():
+        word_of, known = np.repeat(np.arange(len(sizes)), sizes), ids >= 0
+        ids, sizes = ids[known], np.bincount(word_of[known], minlength=len(sizes))
+    data, ends = ids.astype(np.int32).tobytes(), (np.cumsum(sizes) * 4).tolist()
+    return [data[i:j] for i, j in zip([0, *ends], ends)]
+
+
 @lru_cache(1)
 def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
@@ -283,41 +308,69 @@ class Tokenizer:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
             return cls(file.read())
 
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        encoder = _encoder(self.spec)
+        found = [ids for part in wordhash.slices(texts, 1 << 20) for ids in encoder.encode([t or "" for t in part.to_pylist()])]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
     def encode(self, text: Column) -> Column:
         """Token ids of the whole text; none for a null or empty text."""
-        spec = self.spec
 
         @F.arrow_udf(ArrayType(IntegerType()))
         def encoded(texts: pa.Array) -> pa.Array:
-            encoder, ids, lengths = _encoder(spec), [np.zeros(0, np.int32)], [0]
-            for part in wordhash.slices(texts, 1 << 20):
-                for found in encoder.encode([t or "" for t in part.to_pylist()]):
-                    ids.append(np.array(found, np.int32))
-                    lengths.append(len(found))
-            return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(ids)))
+            return self._encoded(texts)
 
         # Spark repeats a deterministic function for every column that uses its result.
         return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
-        """The tokens as text, joined by spaces, with the marks of word ends."""
-        spec = self.spec
+        """The tokens as text, joined by spaces, with the marks of word ends. Null and
+        no ids give an empty text."""
+        tokens = self._tokens()
 
         @F.arrow_udf(StringType())
         def decoded(rows: pa.Array) -> pa.Array:
-            tokens = _encoder(spec).tokens
-            return pa.array((" ".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else "" for row in rows), pa.string())
+            return _decoded(rows, tokens)
 
         return decoded(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of `ids`, as `encode` gives them, and `decoded`, their text."""
+        tokens = self._tokens()
+
+        @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts)
+            return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
+    def _tokens(self) -> pa.Array:
+        """The text of each id."""
+        parsed = json.loads(self.spec)
+        texts = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
+        return pa.array([texts.get(i, "") for i in range(max(texts) + 1)], pa.string())
+
+
+def _decoded(rows: pa.Array, tokens: pa.Array) -> pa.Array:
+    parts = []
+    for i in range(0, max(len(rows), 1), 1024):
+        part = rows.slice(i, 1024)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), tokens.take(part.flatten()))
+        parts.append(pc.binary_join(lists, " "))
+    return pa.concat_arrays(parts)
+
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     tokenizer = Tokenizer.load()
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = docs.select("doc_id", tokenizer.encode_and_decode(F.col("text")).alias("found")).select("doc_id", "found.*")
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

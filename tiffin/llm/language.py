@@ -26,6 +26,8 @@ UNKNOWN = "und"
 PLACES = 1 << 15
 #: The model is fitted on at most so many texts, of which so many are landmarks.
 FIT_ROWS = 4096
+#: Texts of a learned language score more than this; other languages and random letters don't.
+LEAST_SCORE = 0.15
 LANDMARKS = 256
 RIDGE = 1e-3
 _DIGITS = np.array([48 if 48 <= b <= 57 else b for b in range(256)], np.uint8)[wordhash.LOWER]
@@ -90,7 +92,8 @@ class LanguageModel:
         if not self.languages:
             return unknown
         readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-        return F.when(readable, predict(text)).otherwise(unknown)
+        # Spark repeats a deterministic function for every column and filter that uses its result.
+        return F.when(readable, predict.asNondeterministic()(text)).otherwise(unknown)
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
