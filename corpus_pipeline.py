@@ -23,10 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language is recognised. It fills in a missing `lang`."""
-    found = docs.select(F.struct("*").alias("row"), language.fit(docs).prediction(F.col("text"))["lang"].alias("found"))
-    known = found.where(F.col("found") != language.UNKNOWN)
-    return known.select(*(F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
+    """Documents in a language that the table names. Those in another one, in none, or
+    without a letter go. A missing `lang` is filled in."""
+    found = docs.select(F.struct("*").alias("row"), language.fit(docs).prediction(F.col("text")).alias("found"))
+    known = found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= language.LEAST_SCORE))
+    return known.select(*(F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
