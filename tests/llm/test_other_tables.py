@@ -57,3 +57,64 @@ def test_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 306))
     assert got[200].component_id == got[201].component_id == 5
     assert near_vectors.near_vectors(rows.limit(0)).count() == 0
+
+
+def unit_vectors(r, *size):
+    x = r.normal(size=size)
+    return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+
+def around(r, centre, count, cosine):
+    """Vectors with this cosine to the centre."""
+    side = unit_vectors(r, count, len(centre))
+    side -= np.outer(side @ centre, centre)
+    return cosine * centre + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+
+
+def brute_force_links(x):
+    linked = x @ x.T >= 0.95
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def test_close_groups_beside_a_large_cluster_are_linked(spark):
+    r = np.random.default_rng(3)
+    a, b = (c for c in around(r, unit_vectors(r, 64), 2, 0.992))
+    x = np.concatenate([around(r, a, 60, 0.999), around(r, b, 60, 0.999), around(r, unit_vectors(r, 64), 700, 0.99)])
+    linked = brute_force_links(x)
+    assert linked[:60, 60:120].all()
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors.near_vectors(rows).collect()}
+    assert [got[i].n_links for i in range(len(x))] == linked.sum(1).tolist()
+    assert {got[i].component_id for i in range(120)} == {0}
+
+
+def test_the_graph_of_a_shard_misses_no_link():
+    r = np.random.default_rng(4)
+    x = np.concatenate([unit_vectors(r, 200, 8), *(around(r, c, 40, k) for c, k in zip(unit_vectors(r, 8, 8), np.linspace(0.9, 0.999, 8)))])
+    found = near_vectors.search(x, np.arange(len(x)), near_vectors.build_graph(x)) >= 0.95
+    np.fill_diagonal(found, False)
+    assert (found == brute_force_links(x)).all() and found.sum() > 1000
+
+
+def test_evenly_spread_vectors_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 20)
+    r = np.random.default_rng(5)
+    x = unit_vectors(r, 2000, 64)
+    x = np.concatenate([x, *(around(r, v, 1, 0.953) for v in x)])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    odd = spark.createDataFrame([(9001, [1.0, 2.0]), (9002, [1.01, 2.0]), (9003, [2.0, -1.0])], rows.schema)
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(rows.union(odd)).collect()}
+    assert sum(got[i] for i in range(len(x))) >= 0.97 * brute_force_links(x).sum() >= 3800
+    assert [got[i] for i in (9001, 9002, 9003)] == [1, 1, 0]
+
+
+def test_shards_overlap_more_until_the_audit_finds_the_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 10)
+    monkeypatch.setattr(near_vectors, "MARGIN", 0.001)
+    r = np.random.default_rng(6)
+    x = unit_vectors(r, 300, 16)
+    x = np.concatenate([x, *(around(r, v, 1, 0.953) for v in x)])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in near_vectors.near_vectors(rows).collect())
+    assert found >= 0.98 * brute_force_links(x).sum()
