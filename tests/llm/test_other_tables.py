@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from tiffin.llm import chat, licenses, near_vectors
 
@@ -40,6 +45,48 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licenses.scan(rows.limit(0)).count() == 0
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: {}"""
+
+
+def test_statements_of_every_shape(spark):
+    filler = " ".join(f"word{i}" for i in range(300))
+    pages = [
+        ("a/LICENSE", MIT_TEXT.replace("\n", " ")), ("b/LICENSE", MIT_TEXT), ("a/1", "All rights reserved."), ("a/2", "No license is granted"),
+        ("a/3", f"{filler}. Released under the Apache License, Version 2.0. {filler}"), ("a/4", "Licensed under the Orchard Licence, version 9"),
+        ("a/5", "All rights reserved. Released under the BSD 3-Clause License"), ("a/6", "Home\nReleased under the <a href='x'>MPL 2.0 Mozilla Public License</a>\nContact"),
+        ("a/7", "you need a license to fish here"), ("b/8", filler), ("c/9", f"{filler} {MIT_TEXT} {filler}"),
+    ]
+    rows = spark.createDataFrame([(i, u, t) for i, (u, t) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.url: (r.license, r.found) for r in licenses.scan(rows).collect()}
+    assert got == {
+        "a/LICENSE": ("MIT", "own"), "b/LICENSE": ("MIT", "own"), "a/1": (licenses.RESERVED, "own"), "a/2": (licenses.RESERVED, "own"),
+        "a/3": ("Apache-2.0", "own"), "a/4": (None, "own"), "a/5": ("BSD-3-Clause", "own"), "a/6": ("MPL-2.0", "own"),
+        "a/7": ("MIT", "inherited"), "b/8": ("MIT", "inherited"), "c/9": ("MIT", "own"),
+    }
+
+
+def test_cosines_equal_brute_force(spark):
+    terms = lambda t: Counter(re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", t.lower()))
+    templates = [(name, terms(t)) for name, texts in licenses.NOTICES.items() for t in texts]
+    holds = Counter(term for _, t in templates for term in t)
+    idf = lambda term: math.log((len(templates) + 1) / (holds[term] + 1)) + 1 if holds[term] else licenses.UNKNOWN_IDF
+
+    def cosine(a, b):
+        dot, *lengths = (sum(x[t] * y[t] * idf(t) ** 2 for t in x) for x, y in ((a, b), (a, a), (b, b)))
+        return dot / math.sqrt(lengths[0] * lengths[1])
+
+    notices = ["This page is under the MIT license", "GNU public license", "Creative Commons CC BY 4.0 text", "a licence to thrill"]
+    got = {r.notice: (r.license, r.cosine) for r in licenses.match_notices(spark.createDataFrame([(n,) for n in notices], "notice string")).collect()}
+    for n in notices:
+        best = min((-round(cosine(terms(n), t), 9), name) for name, t in templates)
+        assert got.get(n) == ((best[1], pytest.approx(-best[0])) if -best[0] >= licenses.LEAST_COSINE else None)
+
+
 def test_links_equal_brute_force(spark):
     r = np.random.default_rng(8)
     x = r.normal(size=(300, 16))
