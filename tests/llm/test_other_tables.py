@@ -30,6 +30,16 @@ def test_long_conversations_are_repaired_in_parts(spark, monkeypatch):
     assert whole[None].endswith("<|im_start|>assistant\n<|im_end|>\n")
 
 
+def test_turns_without_numbers_are_cut_by_their_order(spark, monkeypatch):
+    turns = [(c, None, role, f"{role}{i}") for c in (1, None) for i in range(7) for role in ("user", "assistant")]
+    rows = spark.createDataFrame([*turns, *turns, (2, 5, "user", "x")], "conv_id long, turn long, role string, text string")
+    whole = {r.conv_id: r.chat for r in chat.format_chats(rows).collect()}
+    monkeypatch.setattr(chat, "PART_TURNS", 4)
+    parts = sorted(chat.format_chats(rows).collect(), key=lambda r: r.part)
+    assert [r.n_turns for r in parts if r.conv_id == 1] == [4, 4, 4, 2]
+    assert {c: "".join(r.chat for r in parts if r.conv_id == c) for c in (1, 2, None)} == whole
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     pages = [
         (1, "http://h/a/LICENSE", "<p>Released under the MIT License.</p>"), (2, "http://h/a/b/c.txt", "x"), (3, "http://h/d.txt", None),

@@ -44,6 +44,9 @@ def test_next_row_in_descending_order(spark):
     assert sorted(map(tuple, fingerprints.with_next(rows, "k", {"n": "v"}).collect())) == [
         (1, "1", "9"), (3, "3", "1"), (5, "5", "3"), (7, "7", "5"), (9, "9", "7")
     ]
+    missing = rows.withColumn("k", F.expr("nullif(nullif(k, 9), 5)"))
+    assert sorted(map(tuple, fingerprints.with_next(missing, "k", {"n": "v"}).where("k is not null").collect())) == [(1, "1", "9"), (3, "3", "1"), (7, "7", "3")]
+    assert {r.n for r in fingerprints.with_next(missing.where("k is null"), "k", {"n": "v"}).collect()} == {"5", "9"}
     assert fingerprints.with_next(rows.limit(0), "k", {"n": "v"}).count() == 0
 
 
@@ -66,6 +69,15 @@ def test_banded_alignment_equals_full_alignment():
         assert near_copies.within_edits(np.array(a, int), np.array(b, int), limit) == (edit_distance(a, b) <= limit)
 
 
+@pytest.mark.parametrize(("edited", "recall"), [(0.2, 0.85), (0.15, 0.95), (0.1, 0.99)])
+def test_near_copies_share_a_sketch(edited, recall):
+    r = random.Random(8)
+    texts = [prose(i, 200, 5000).split() for i in range(300)]
+    others = [[f"new{r.random()}" if i in places else w for i, w in enumerate(t)] for t in texts for places in [set(r.sample(range(200), int(edited * 200)))]]
+    a, b = (near_copies.order_sketches(pa.array(map(" ".join, t))) for t in (texts, others))
+    assert np.mean([(x == y).any() for x, y in zip(a, b)]) >= recall
+
+
 def test_near_copies(spark):
     a = prose(1)
     edited = " ".join("new" if i % 20 == 3 else w for i, w in enumerate(a.split()))
@@ -164,4 +176,6 @@ def test_mixture_meets_weights_and_keeps_columns(spark):
     tokens = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(mixing.tokens_of(F.col("text")) * F.col("copies")).alias("n")).collect()}
     assert tokens == pytest.approx({"src0": 2000, "src1": 500, "src2": 500}, abs=10)
     assert mixed.columns == docs.columns
+    kept = mixing.mix(docs, {"source": F.col("source")}, counted="taken")
+    assert {r.copies for r in kept.collect()} == {"theirs"} and kept.columns == [*docs.columns, "taken"]
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}).count() == 0

@@ -15,14 +15,17 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+
+from tiffin.llm.places import placed
 
 MERGE, RELABEL, NAME, INSERT = 1.0, 2.0, 1.0, 3.0
 START, SYSTEM, USER, ASSISTANT = "", "system", "user", "assistant"
 #: The roles that may follow each role.
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 STATES = tuple(FOLLOWS)
-#: A part of a conversation holds the turns whose numbers agree when divided by this.
+#: A part of a conversation holds the turns whose numbers agree when divided by this,
+#: and no more turns than this.
 PART_TURNS = 4096
 
 Step = tuple[str, str, str]
@@ -44,7 +47,7 @@ def _options(last: str, role: str | None) -> list[tuple[float, Step]]:
     return found
 
 
-@lru_cache(10_000)
+@lru_cache(512)
 def repair(roles: tuple[str | None, ...], first: str = START) -> dict[str, tuple[float, tuple[Step, ...]]]:
     """For each role that the last turn can get: the least cost, and a step for each turn."""
     best: dict[str, tuple[float, object]] = {first: (0.0, None)}
@@ -77,7 +80,7 @@ def _costs(roles: pa.Array) -> pa.Array:
     return pa.array([[repair(tuple(r), a).get(b, none)[0] for a in STATES for b in STATES] for r in roles.to_pylist()], pa.list_(pa.float64()))
 
 
-_WAY = StructType([StructField("part", IntegerType()), StructField("first", StringType()), StructField("last", StringType())])
+_WAY = StructType([StructField("first", StringType()), StructField("last", StringType())])
 
 
 def _way(costs: list[list[float]]) -> list[tuple[str, str]]:
@@ -95,9 +98,9 @@ def _way(costs: list[list[float]]) -> list[tuple[str, str]]:
 
 
 @F.arrow_udf(ArrayType(_WAY))
-def _ways(parts: pa.Array) -> pa.Array:
-    rows = [[{"part": p["part"], "first": a, "last": b} for p, (a, b) in zip(row, _way([p["costs"] for p in row]))] for row in parts.to_pylist()]
-    return pa.array(rows, pa.list_(pa.struct([("part", pa.int32()), ("first", pa.string()), ("last", pa.string())])))
+def _ways(costs: pa.Array) -> pa.Array:
+    rows = [[{"first": a, "last": b} for a, b in _way(parts)] for parts in costs.to_pylist()]
+    return pa.array(rows, pa.list_(pa.struct([("first", pa.string()), ("last", pa.string())])))
 
 
 _STEP = StructType([StructField(n, StringType()) for n in ("action", "empty", "role")])
@@ -117,6 +120,18 @@ def _open(role):
 CLOSE = "<|im_end|>\n"
 
 
+def _cut_crowded_parts(rows: DataFrame) -> DataFrame:
+    """Number the `piece` of each turn in its part. Turns without a number, or with
+    the same one, can crowd a part; it is cut by the places of its turns in order."""
+    crowded = rows.groupBy("conv_id", "part").agg(F.count("*").alias("n")).where(F.col("n") > PART_TURNS).checkpoint()
+    if crowded.isEmpty():
+        return rows.withColumn("piece", F.lit(0).cast("long"))
+    crowded, same = crowded.alias("c"), F.expr("r.conv_id <=> c.conv_id and r.part = c.part")
+    dense = rows.alias("r").join(crowded, same, "left_semi").distinct().select(F.struct("conv_id", "part").alias("tree"), "said")
+    cut = placed(dense, ["said"]).select("tree.conv_id", "tree.part", "said", F.floor(F.col("place") / PART_TURNS).alias("piece"))
+    return rows.alias("r").join(crowded, same, "left_anti").withColumn("piece", F.lit(0).cast("long")).unionByName(cut)
+
+
 def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """One row for each part of each conversation: `part` from 0 on, `n_turns`,
     `repaired` (the turns that weren't kept as they were), and `chat`. The chats
@@ -129,22 +144,22 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     """
     rows = turns.select(
         F.col(conversation).alias("conv_id"),
-        F.coalesce(F.floor(F.col(turn) / PART_TURNS), F.lit(0)).cast("int").alias("part"),
+        F.coalesce(F.floor(F.col(turn) / PART_TURNS), F.lit(0)).cast("long").alias("part"),
         F.struct(
             F.col(turn).alias("turn"),
             F.lower(F.trim(F.col(role))).alias("role"),
             F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
         ).alias("said"),
     )
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said")).withColumn("roles", F.col("said.role"))
-    ways = (
-        parts.select("conv_id", F.struct("part", _costs("roles").alias("costs")).alias("costs"))
-        .groupBy("conv_id").agg(F.array_sort(F.collect_list("costs")).alias("parts"))
-        .select("conv_id", F.size("parts").alias("n_parts"), F.posexplode(_ways("parts")).alias("at", "way"))
-        .select(F.col("conv_id").alias("way_of"), F.col("way.part").alias("way_part"), "way.first", "way.last", (F.col("at") == F.col("n_parts") - 1).alias("ends"))
+    parts = _cut_crowded_parts(rows).groupBy("conv_id", "part", "piece").agg(F.array_sort(F.collect_set("said")).alias("said")).withColumn("roles", F.col("said.role"))
+    costs = parts.select("conv_id", F.struct("part", "piece", _costs("roles").alias("costs")).alias("costs"))
+    costs = costs.groupBy("conv_id").agg(F.array_sort(F.collect_list("costs")).alias("parts")).withColumn("ways", _ways("parts.costs"))
+    ways = costs.select("conv_id", F.size("parts").alias("n_parts"), F.posexplode(F.arrays_zip("parts", "ways")).alias("at", "both")).select(
+        F.col("conv_id").alias("way_of"), F.col("both.parts.part").alias("way_part"), F.col("both.parts.piece").alias("way_piece"),
+        "at", "both.ways.first", "both.ways.last", (F.col("at") == F.col("n_parts") - 1).alias("ends"),
     )
-    same = F.col("conv_id").eqNullSafe(F.col("way_of")) & (F.col("part") == F.col("way_part"))
-    joined = parts.join(ways, same).select("conv_id", "part", "said", "first", "last", "ends", _steps("roles", "first", "last").alias("steps"))
+    same = F.col("conv_id").eqNullSafe(F.col("way_of")) & (F.col("part") == F.col("way_part")) & (F.col("piece") == F.col("way_piece"))
+    joined = parts.join(ways, same).select("conv_id", F.col("at").alias("part"), "said", "first", "last", "ends", _steps("roles", "first", "last").alias("steps"))
 
     def written(said, step, i):
         begins = F.when((F.col("first") == START) & (i == 0), F.lit("")).otherwise(F.lit(CLOSE))

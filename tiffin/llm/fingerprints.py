@@ -92,7 +92,8 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
 
     The key's range is cut into as many parts as there are shuffle partitions,
     each part is sorted on its own, and the first row of each part is sent to
-    the part before it too. Equal keys are ordered by the values taken.
+    the part before it too. Equal keys are ordered by the values taken, and rows
+    without a key come last.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select(F.col(key).cast("double").alias("key")).approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)
@@ -100,7 +101,7 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     if len(splits) == 2:
         splits.insert(1, 0.0)
     spread = Bucketizer(splits=splits, inputCol="_key", outputCol="_part", handleInvalid="keep")
-    rows = spread.transform(rows.withColumn("_key", F.col(key).cast("double"))).drop("_key")
+    rows = spread.transform(rows.withColumn("_key", F.coalesce(F.col(key).cast("double"), F.lit(-float("inf"))))).drop("_key")
 
     heads = rows.groupBy("_part").agg(F.max(F.col(key)).alias("head")).orderBy(F.desc("_part")).collect()
     if not heads:
@@ -108,7 +109,7 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     before = F.create_map(*(F.lit(x) for i, h in enumerate(heads) for x in (h["_part"], heads[i - 1]["_part"])))
     taken = list(dict.fromkeys([key, *columns.values()]))
     firsts = (
-        rows.where(F.col(key).isin([h["head"] for h in heads]))
+        rows.where(F.array_contains(F.array(*(F.lit(h["head"]) for h in heads if h["head"] is not None)), F.col(key)) | F.col(key).isNull())
         .groupBy("_part").agg(F.max(F.struct(*taken)).alias("first"))
         .select(before[F.col("_part")].alias("_part"), "first.*", F.lit(True).alias("_extra"))
     )

@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.places import placed
+
 FANOUT = 16
 
 
@@ -34,23 +36,10 @@ def row_digest(columns: Sequence[Column]) -> Column:
     return hashed(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts))
 
 
-def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rows with their `place` in their `tree`, from 0, and `width`, the rows of
-    that tree. A tree of any size is sorted in many parts, which are then counted."""
-    ordered = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    ordered = ordered.withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_id", 33)).checkpoint()
-    parts = ordered.groupBy("tree", "_part").agg(F.min("_id").alias("first"), F.count("*").alias("n"))
-    whole = Window.partitionBy("tree")
-    before = F.sum("n").over(whole.orderBy("_part")) - F.col("n")
-    parts = parts.select("_part", F.col("tree").alias("_tree"), (before - F.col("first")).alias("_shift"), F.sum("n").over(whole).alias("width"))
-    placed = ordered.alias("o").join(parts.alias("p"), F.expr("o._part = p._part and o.tree <=> p._tree"))
-    return placed.select(*(F.col(f"o.{c}") for c in rows.columns), (F.col("_id") + F.col("_shift")).alias("place"), "width")
-
-
-def _children(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _children(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `digest` that is left of each `tree`, with its `height`, and a record of
     the `children` of every digest that was made on the way."""
-    level, tops, records = placed.select("tree", "place", "width", "digest"), [], []
+    level, tops, records = leaves.select("tree", "place", "width", "digest"), [], []
     while True:
         tops.append(level.where("width = 1").select("tree", "digest", F.lit(len(records)).alias("height")))
         open_ = level.where("width > 1")
@@ -62,7 +51,7 @@ def _children(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
         made = made.withColumn("digest", F.sha2(F.array_join("children", ""), 256)).checkpoint()
         records.append(made.select("digest", "children"))
         level = made.select("tree", "place", "width", "digest")
-    none = placed.select("digest", F.array("digest").alias("children")).limit(0)
+    none = leaves.select("digest", F.array("digest").alias("children")).limit(0)
     return reduce(DataFrame.union, tops), reduce(DataFrame.union, records, none).distinct()
 
 
@@ -95,12 +84,12 @@ def prove(rows: DataFrame, group: str, key: str, leaf: str, claimed: str) -> Dat
     root. Without rows, nothing is returned.
     """
     leaves = rows.select(F.col(group).alias("tree"), F.col(key).alias("key"), F.col(leaf).alias("digest"), F.col(claimed).alias("claimed")).checkpoint()
-    leaves = _placed(leaves, ["key", "digest"]).checkpoint()
+    leaves = placed(leaves, ["key", "digest"]).checkpoint()
     groups, records = _children(leaves)
 
     # The groups are the leaves of one more tree.
     listed = groups.select(F.lit(0).alias("tree"), F.col("tree").alias("group"), "digest", F.col("height").alias("below"))
-    listed = _placed(listed, ["group"]).checkpoint()
+    listed = placed(listed, ["group"]).checkpoint()
     top, top_records = _children(listed)
     height = top.agg(F.max("height"), F.max("digest")).first()
     start = top.select("tree", "digest", "height", F.lit(0).cast("long").alias("place"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))

@@ -76,9 +76,10 @@ def mix(
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    counted: str = "copies",
 ) -> DataFrame:
-    """The chosen documents with all their columns and `copies`, the number of
-    epochs that take them.
+    """The chosen documents with all their columns and, named by `counted`, the
+    number of epochs that take them; a column of that name is replaced.
 
     `levels` gives the tree's levels from the top, `weights` the weight of a node
     among its siblings by its path (1 if it isn't given), and `share` the budget
@@ -114,10 +115,11 @@ def mix(
     cuts = near.groupBy(*names).agg(F.coalesce(over, (F.max("range") + 1) * F.lit(2**62 // RANGES)).alias("cut"))
 
     plan = _sent_everywhere(plan.join(cuts, names, "left").select(*names, "whole", "cut").checkpoint())
-    row = F.struct(*(c for c in docs.columns if c != "copies")).alias("row")
+    row = F.struct(*(c for c in docs.columns if c != counted)).alias("row")
     taken = docs.select(row, F.col(key).alias("key"), *(c.alias(n) for n, c in placed.items())).join(plan, names)
     partly = (_order(seed, "key", F.col("whole")) < F.coalesce("cut", F.lit(0))).cast("int")
-    return taken.withColumn("copies", F.col("whole") + partly).where(F.col("copies") > 0).select("row.*", "copies")
+    taken = taken.select("row", (F.col("whole") + partly).alias("taken")).where("taken > 0")
+    return taken.select("row.*", F.col("taken").alias(counted))
 
 
 def _sent_everywhere(plan: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A sketch of a text samples the two least of its runs of five words under some
 hash, and keeps them in the order of the text. Runs are labelled by their
 occurrence, so repetitions count. Texts that are similar in edit distance agree
-in some of 32 sketches; those that do are aligned word by word, within the band
+in some of 72 sketches; those that do are aligned word by word, within the band
 that the least similarity allows. All documents of a sketch are first compared
 with its first one, then those that are still apart with each other, in blocks.
 """
@@ -22,7 +22,8 @@ from tiffin.llm import wordhash
 from tiffin.llm.components import connected_components
 
 WORDS = 5
-SKETCHES = 32
+#: With a fifth of the words edited, nine in ten pairs still share a sketch.
+SKETCHES = 72
 #: Edits between near copies are at most a fifth of the longer text's words.
 SIMILARITY = 0.8
 #: Documents of one sketch are cut into pieces, and every two pieces are compared together.
@@ -226,7 +227,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "sketches")).alias("first")
     firsts = texts.groupBy("digest").agg(first).select("digest", "first.id", "first.sketches").checkpoint()
 
-    marked = firsts.select("id", F.explode("sketches").alias("sketch")).distinct()
+    marked = firsts.select("id", F.explode(F.array_distinct("sketches")).alias("sketch"))
     shared = marked.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     pairs = marked.join(shared, "sketch").where("id <> a").select("a", F.col("id").alias("b")).distinct().checkpoint()
 
