@@ -39,12 +39,13 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents by the target weights of domains and languages, each at most once."""
-    return mixing.mix(docs, mixing.document_levels(), mixing.WEIGHTS, share=MIXED_SHARE).select(docs.columns)
+    """Documents by the target weights of domains and languages, each at most once.
+    Those without a language or source are mixed as a kind of their own."""
+    return mixing.mix(docs, mixing.document_levels(), mixing.WEIGHTS, share=MIXED_SHARE, counted="_epochs").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document. A null or empty text has none."""
     encoded = docs.select("doc_id", "lang", "source", bpe.Tokenizer.load().encode(F.col("text")).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids"))
 
