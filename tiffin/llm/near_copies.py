@@ -27,7 +27,7 @@ SKETCHES = 72
 #: Edits between near copies are at most a fifth of the longer text's words.
 SIMILARITY = 0.8
 #: Documents of one sketch are cut into pieces, and every two pieces are compared together.
-PIECE_ROWS = 512
+PIECE_ROWS = 2048
 #: Words fall into so many bins, which rule out most pairs before they are aligned.
 BINS = 4096
 _PLACE = np.uint64((1 << 26) - 1)
