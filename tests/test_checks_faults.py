@@ -73,13 +73,23 @@ def test_lookup_fact_equals_computed_fact(m):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, m.fct_orders.collect()))
 
 
-def test_fact_relationships_with_missing_dimension_row(m):
+@pytest.mark.parametrize("listed", [1000, 0])
+def test_fact_relationships_with_missing_dimension_row(m, monkeypatch, listed):
+    monkeypatch.setattr(quality, "LISTED_ORPHANS", listed)
     assert quality.check_fact_relationships(m.fct_orders, m.dims).count() == 0
     dims = dict(m.dims)
     dims["dim_order_status"] = dims["dim_order_status"].where(F.col("order_status") != "Delivered")
     orphans = quality.check_fact_relationships(m.fct_orders, dims)
     delivered = m.classified.where(F.col("order_status") == "Delivered").count()
-    assert orphans.where(F.col("column_name") == "order_status_id").count() == delivered > 0
+    assert orphans.where(F.col("column_name") == "order_status_id").count() == orphans.count() == delivered > 0
+
+
+def test_duplicate_orders_are_found_by_id_and_content(m):
+    narrow = m.orders_with("amount")
+    assert narrow.columns == ["order_id", "amount"] and narrow.count() == m.stg_orders.count()
+    assert quality.check_duplicate_orders(narrow).isEmpty()
+    changed = narrow.union(narrow.limit(1).withColumn("amount", F.lit(-1)))
+    assert [r.row_count for r in quality.check_duplicate_orders(changed).collect()] == [2]
 
 
 def test_histogram_total(spark, m):

@@ -5,6 +5,7 @@ a pass.  They run over the models as product features, not only as tests.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tiffin.functions.cleaning import normalize_mode, normalize_status
 from tiffin.operators.star import DIMENSIONS
 from tiffin.schema import CATEGORIES, ORDER_STATUSES, PAYMENT_MODES, SENTIMENTS, UNCLASSIFIED
 
+#: So many orphan keys are looked for by a filter; beyond, by a join.
+LISTED_ORPHANS = 1000
+SPREAD = 64
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
@@ -123,22 +128,31 @@ def check_top_feedback_pairs_unique(top: DataFrame) -> DataFrame:
     return groups_over(top, ["feedback_sentiment", "feedback"], 1)
 
 
-def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null key has no equal parent key (anti join)."""
-    p = parent.select(F.col(parent_key).alias("_k")).distinct()
-    return child.where(F.col(key).isNotNull()).join(p, F.col(key) == F.col("_k"), "left_anti")
+def orphan_keys(keys: DataFrame, parents: DataFrame) -> DataFrame:
+    """Different non-null `key_value`s of each `column_name` that no parent has."""
+    used = keys.select("column_name", "key_value").where("key_value is not null").distinct()
+    return used.join(parents, ["column_name", "key_value"], "left_anti")
 
 
 def check_fact_relationships(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact keys that point to no dimension row, one row per (column, order)."""
-    parts = []
-    for name, _src, key, _label in DIMENSIONS:
-        o = orphan_keys(fact.select("order_id", key), key, dims[name], key)
-        parts.append(o.select(F.lit(key).alias("column_name"), "order_id", F.col(key).alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Fact keys that point to no dimension row, one row per (column, order).
+
+    Only different keys are looked up. The fact is read again for the orders of
+    orphans: by a filter if these are few, else by a join in which the orders of one
+    key are spread over `SPREAD` tasks.
+    """
+    keys = [key for _name, _src, key, _label in DIMENSIONS]
+    listed = F.array(*(F.struct(F.lit(k).alias("column_name"), F.col(k).alias("key_value")) for k in keys))
+    rows = fact.select("order_id", F.inline(listed)).select("column_name", "order_id", "key_value")
+    parents = reduce(DataFrame.unionByName, (dims[name].select(F.lit(key).alias("column_name"), F.col(key).alias("key_value")) for name, _src, key, _label in DIMENSIONS))
+    orphans = orphan_keys(rows, parents)
+    few = orphans.limit(LISTED_ORPHANS + 1).collect()
+    if len(few) <= LISTED_ORPHANS:
+        by_column = ((F.col("column_name") == k) & F.col("key_value").isin([r.key_value for r in few if r.column_name == k]) for k in keys)
+        return rows.where(reduce(Column.__or__, by_column))
+    spread = orphans.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(SPREAD)).cast("int"))
+    return rows.join(spread, ["column_name", "key_value", "part"], "left_semi").select("column_name", "order_id", "key_value")
 
 
 def check_dimension_keys_unique(dims: dict[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ one pass over the raw data serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.cleaning import (
@@ -91,14 +91,17 @@ def quarantine(staged_lines: DataFrame) -> DataFrame:
     return bad_lines(staged_lines).select("file_id", "src_line", "ds", "reasons").dropDuplicates(["file_id", "src_line"])
 
 
-def dedup_orders(good: DataFrame) -> DataFrame:
+def dedup_orders(good: DataFrame, *columns: str | Column) -> DataFrame:
     """Identical staged rows collapse to one.
 
+    The id stands for all other columns, so a reader that names the few it needs
+    gets the same rows, and nothing else is shuffled.
+
     All columns are grouping keys, so Spark plans hash aggregates and no sort;
     copies are removed before the shuffle, so a hot order cannot pile up in
     one task.
     """
-    return good.select(*STAGED_COLUMNS).distinct()
+    return good.select(*(("order_id", *columns) if columns else STAGED_COLUMNS)).distinct()
 
 
 def stg_orders(staged_lines: DataFrame) -> DataFrame:

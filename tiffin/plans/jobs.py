@@ -12,11 +12,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators import approx, classify, declared, insights, marts, quality, staging
 from tiffin.plans import published
 from tiffin.plans.models import Models
 from tiffin.plans.refresh import model_row_counts, publish_star, refresh_models as _refresh
+from tiffin.schema import STAGED_COLUMNS
 from tiffin.session import run_dir
 from tiffin.sources import headers, lines, tables
 
@@ -154,11 +156,13 @@ def check_raw_rating_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_items_not_empty(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_items_not_empty(models(spark, root).stg_orders)
+    return quality.check_items_not_empty(models(spark, root).orders_with("items"))
 
 
 def check_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_duplicate_orders(models(spark, root).stg_orders)
+    # A second hash of the content tells apart different orders that share an id.
+    content = F.xxhash64(*(c for c in STAGED_COLUMNS if c != "order_id")).alias("content")
+    return quality.check_duplicate_orders(models(spark, root).orders_with(content))
 
 
 def check_rows_preserved(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +280,7 @@ def status_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_counts(spark: SparkSession, root: str) -> DataFrame:
-    return insights.item_counts(models(spark, root).stg_orders)
+    return insights.item_counts(models(spark, root).orders_with("items"))
 
 
 def item_rating_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +339,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_feedback_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
-    return approx.feedback_heavy_hitters(models(spark, root).stg_orders)
+    return approx.feedback_heavy_hitters(models(spark, root).orders_with("feedback"))
 
 
 # --- ingest -------------------------------------------------------------------

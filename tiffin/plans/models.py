@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tiffin.operators import classify, marts, staging, star
 from tiffin.sources import lines
@@ -52,6 +52,10 @@ class Models:
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.staged_lines)
 
+    def orders_with(self, *columns: str | Column) -> DataFrame:
+        """The id and some columns of every staged order, for readers that need few."""
+        return staging.dedup_orders(staging.good_lines(self.staged_lines), *columns)
+
     @cached_property
     def classified(self) -> DataFrame:
         return classify.classify_feedback(self.stg_orders)
