@@ -47,3 +47,12 @@ def test_top_feedback_stream_equals_mart(spark):
 def test_ingest_stream_equals_backfill(spark):
     root, out = two_runs(spark, lambda l, f, b, c: drops.ingest_new_drops(spark, l, f, f"{b}/wh", c))
     assert rows(out) == rows(jobs.backfill_ingest(spark, root))
+
+
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark):
+    with drops.state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(drops.STATE_STORE)
+        with drops.state_on_disk(spark):
+            pass
+        assert "RocksDB" in spark.conf.get(drops.STATE_STORE)
+    assert spark.conf.get(drops.STATE_STORE, None) is None

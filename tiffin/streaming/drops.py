@@ -20,6 +20,9 @@ Three streams are offered:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,25 @@ ORDER_DROPS_SCHEMA = T.StructType(
 )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start meanwhile keep their state in RocksDB, so that executors
+    need not hold every order id in memory. A store that the session names stays,
+    and so does that of a checkpoint."""
+    named = spark.conf.get(STATE_STORE, None)
+    if named is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def drop_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Rows of newly landed drop files, oldest file first."""
     return (
@@ -101,7 +123,8 @@ def _result_sink(spark: SparkSession, aggregated: DataFrame, result: str, checkp
         # keeps its presentation order when read back.
         finish(batch).coalesce(1).write.mode("overwrite").parquet(result)
 
-    _run(aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
+    with state_on_disk(spark):
+        _run(aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
     return spark.read.parquet(result)
 
 
