@@ -164,6 +164,57 @@ def test_base_score_is_exact_and_the_model_beats_it(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def seated_by_hand(lines, sweeps=400, seed=3):
+    """Probabilities of words after words, with every customer seated one at a time."""
+    r, pairs = random.Random(seed), Counter(p for t in lines for p in zip([None, *t], [*t, None]))
+    words = Counter(w for _, w in pairs.elements())
+    once, twice = (sum(c == n for c in pairs.values()) for n in (1, 2))
+    first = Counter(w for _, w in pairs)
+    d = min(max(once / (once + 2 * twice), 0.1), 0.95)
+    lone, two = (sum(c == n for c in first.values()) for n in (1, 2))
+    e = min(max(lone / (lone + 2 * two), 0.1), 0.95) if lone else 0.5
+
+    def seat(customers, rate, discount):
+        tables = 1
+        for n in range(1, customers):
+            tables += r.random() * (rate + n - discount * tables) < rate
+        return tables
+
+    tables, top, total = dict.fromkeys(pairs, 1), dict.fromkeys(words, 1), Counter()
+    for sweep in range(sweeps + 1):
+        opened, served = Counter(), Counter()
+        for (u, w), t in tables.items():
+            opened[u] += t
+            served[w] += t
+        if sweep:
+            top = {w: seat(served[w], (1 + e * sum(top.values())) / (len(words) + 1), e) for w in words}
+        shared = {w: (served[w] - e * top[w] + (1 + e * sum(top.values())) / (len(words) + 1)) / (1 + sum(served.values())) for w in words}
+        if sweep:
+            for u in words:
+                for w in words:
+                    total[u, w] += (pairs[u, w] - d * tables.get((u, w), 0) + (1 + d * opened[u]) * shared[w]) / (1 + words[u]) / sweeps
+        tables = {(u, w): seat(c, (1 + d * opened[u]) * shared[w], d) for (u, w), c in pairs.items()}
+    return total
+
+
+def test_model_learns_what_follows_each_word(spark):
+    r = random.Random(5)
+    chain = {i: [r.randrange(25) for _ in range(3)] for i in range(25)}
+    lines = []
+    for _ in range(60):
+        line = [r.randrange(25)]
+        while len(line) < 30:
+            line.append(r.choice(chain[line[-1]]))
+        lines.append([f"w{i}" for i in line])
+    docs = table(spark, [" ".join(t) for t in lines])
+    got = {x.doc_id: x for x in language_model.score_texts(docs, F.col("doc_id") < 50, run_dir(spark, "test")).collect()}
+    by_hand = seated_by_hand(lines[:50])
+    for i, t in enumerate(lines):
+        assert got[i].score == pytest.approx(sum(math.log10(by_hand[p]) for p in zip([None, *t], [*t, None])), rel=0.03)
+    held_out = range(50, 60)
+    assert sum(got[i].score - got[i].base_score for i in held_out) / sum(got[i].n_tokens for i in held_out) > 0.5
+
+
 def test_budgets_give_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 90), ("b", "z", 100)], "d string, s string, capacity long")
     got = {(r.d, r.s): r.budget for r in mixing.budgets(leaves, ["d", "s"], {}, F.lit(100)).collect()}

@@ -1,97 +1,160 @@
 """A hierarchical Pitman-Yor language model, and the probability of texts.
 
-The words after each kind of ending of the preceding word are customers of a
-restaurant of their own. All these restaurants share one parent, whose own
-parent is uniform over the vocabulary. How many tables serve a word is sampled
-by Gibbs sweeps through the Chinese-restaurant process, and a word's probability
-is averaged over the samples.
-
-Texts are read once, in blocks. A block lists each of its distinct words once,
-so the counts of all blocks meet in evenly filled partitions, however common a
-word is, and each block gets back the probabilities of its own words only.
+The words after each preceding word are customers of a restaurant of their own.
+All these restaurants share one parent, whose own parent is uniform over the
+vocabulary. How many tables serve a word is sampled by Gibbs sweeps through the
+Chinese-restaurant process: a sweep seats all customers of a word anew, given the
+tables of the sweep before. Probabilities are averaged over the samples.
+
+Texts are read once, in blocks. A block sends each of its distinct words and pairs
+of words once, in packed rows, to the range of hashes that adds them up, and gets
+the totals back in the order sent. Ranges fill evenly, however common a word is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tiffin.llm import wordhash
 from tiffin.llm.language import held_out
 from tiffin.session import run_dir
 
 BLOCK_BYTES = 16 << 20
-SWEEPS, BURN_IN = 4, 2
+#: Samples that the probabilities are averaged over.
+SWEEPS = 2
 STRENGTH = 1.0
+#: Ends every text, and so stands before the first word of each.
 END = 0x5DEECE66D
-#: The kind of ending of the preceding word, by its last byte: a letter, a byte of
-#: a non-ASCII character, a digit, the end of a sentence or clause, another mark.
-#: The first word of a text has a kind of its own.
-_KINDS = [b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", bytes(range(128, 256)), b"0123456789", b".!?", b",;:"]
-KINDS = len(_KINDS) + 2
-_KIND_OF = np.full(256, KINDS - 2, np.int64)
-for _i, _bytes in enumerate(_KINDS):
-    _KIND_OF[list(_bytes)] = _i
 
+_ROWS = "block long, kind string, part int, data binary, sums array<double>"
+_SENT = "part int, block long, keys binary, numbers binary"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+Arrays = dict[str, np.ndarray]
+
+
+def _pack(rows: np.ndarray) -> bytes:
+    """Whole numbers in rows of equal length, compressed byte by byte of their size."""
+    rows = np.atleast_2d(rows).astype(np.int64)
+    planes = np.ascontiguousarray(rows.reshape(-1, 1).view(np.uint8).T)
+    return np.array(rows.shape, np.int64).tobytes() + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of each token, and the number of tokens before each text.
-    Tokens are what stands between ASCII white space, and one end for each text."""
-    data, offsets = wordhash.utf8(texts)
-    begin, end, first = wordhash.spans(data, offsets, wordhash.NOT_SPACE)
-    start = first + np.arange(len(first))
-    tokens = np.full(start[-1], END, np.uint64)
-    last = np.full(start[-1], KINDS - 1)
-    at = np.arange(len(begin)) + np.repeat(np.arange(len(texts)), np.diff(first))
-    tokens[at] = wordhash.hash_spans(data, begin, end)
-    last[at + 1] = _KIND_OF[data[end - 1]] if len(end) else []
-    return tokens, last, start
 
+def _unpack(data: bytes) -> np.ndarray:
+    shape = np.frombuffer(data[:16], np.int64)
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[16:], int(shape.prod()) * 8), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(shape)
 
-_BLOCK = "block long, ids array<long>, train array<boolean>, sizes array<int>, items array<int>, words array<long>, kinds array<int>, counts array<int>"
+
+def _arrays(rows: pa.Table) -> Arrays:
+    """All arrays of one block by kind, their parts joined in order."""
+    found: dict[str, list] = {}
+    for row in sorted(rows.select(["kind", "part", "data"]).to_pylist(), key=lambda r: r["part"]):
+        found.setdefault(row["kind"], []).append(_unpack(row["data"]))
+    return {kind: np.hstack(parts) for kind, parts in found.items()}
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block: the texts as numbers of the block's distinct pairs
-    of word and context, and how often each pair occurs in training texts."""
+    """The texts of a block as places in its list of distinct words, common ones first."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         done = 0
         _, offsets = wordhash.utf8(batch.column("text"))
         while done < batch.num_rows:
-            end = max(done + 1, int(np.searchsorted(offsets, offsets[done] + BLOCK_BYTES, "right")) - 1)
-            part = batch.slice(done, min(end, batch.num_rows) - done)
-            tokens, kinds, start = _tokens(part.column("text"))
-            train = part.column("train").to_numpy(zero_copy_only=False)
-            _, where, items = np.unique(wordhash.mix(tokens + kinds.astype(np.uint64)), return_index=True, return_inverse=True)
-            counts = np.bincount(items, np.repeat(train, np.diff(start)), len(where))
-            often = np.argsort(-np.bincount(items, minlength=len(where)), kind="stable")
-            rank = np.empty(len(often), np.int32)
-            rank[often] = np.arange(len(often))
-            row = [[number], [part.column("id")], [train], [np.diff(start)], [rank[items]], [tokens[where][often].view(np.int64)], [kinds[where][often]], [counts[often]]]
-            kinds_of = [pa.int64(), *map(pa.list_, (pa.int64(), pa.bool_(), *[pa.int32()] * 2, pa.int64(), *[pa.int32()] * 2))]
-            arrays = [pa.array(row[0], kinds_of[0])]
-            for (values,), kind in zip(row[1:], kinds_of[1:]):
-                flat = values if isinstance(values, pa.Array) else pa.array(values)
-                arrays.append(pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat.cast(kind.value_type)))
-            yield pa.RecordBatch.from_arrays(arrays, ["block", "ids", "train", "sizes", "items", "words", "kinds", "counts"])
+            stop = max(done + 1, int(np.searchsorted(offsets, offsets[done] + BLOCK_BYTES, "right")) - 1)
+            part = batch.slice(done, min(stop, batch.num_rows) - done)
+            data, starts = wordhash.utf8(part.column("text"))
+            begin, end, first = wordhash.spans(data, starts, wordhash.NOT_SPACE)
+            tokens = np.full(len(begin) + part.num_rows, END, np.uint64)
+            tokens[np.arange(len(begin)) + np.repeat(np.arange(part.num_rows), np.diff(first))] = wordhash.hash_spans(data, begin, end)
+            words, items, often = np.unique(tokens, return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            ids = part.column("id")
+            texts = [ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), part.column("train").to_numpy(zero_copy_only=False), np.diff(first) + 1]
+            packed = {"items": place[items], "words": words[order].view(np.int64), "texts": np.stack(texts)}
+            yield pa.RecordBatch.from_pydict(
+                {"block": [number] * 3, "kind": list(packed), "part": pa.array([0] * 3, pa.int32()), "data": [_pack(a) for a in packed.values()], "sums": pa.nulls(3, pa.list_(pa.float64()))}
+            )
             number, done = number + 1, done + part.num_rows
 
 
+@dataclass(frozen=True)
+class Pairs:
+    """The distinct pairs of neighbours in a block, by ascending hash."""
+
+    before: np.ndarray
+    word: np.ndarray
+    keys: np.ndarray
+    #: The pair of each token, and how often training texts of the block have it.
+    items: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, block: Arrays) -> Pairs:
+        items, words, sizes = block["items"][0], block["words"][0].view(np.uint64), block["texts"][3]
+        before = np.empty_like(items)
+        before[1:] = items[:-1]
+        before[0] = items[-1]  # The last token is an end.
+        codes, place = np.unique(before * len(words) + items, return_inverse=True)
+        left, right = codes // len(words), codes % len(words)
+        keys = wordhash.mix(words[left] * np.uint64(0x9E3779B97F4A7C15) + words[right])
+        order = np.argsort(keys)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        counts = np.bincount(rank[place], np.repeat(block["texts"][2], sizes), len(order))
+        return cls(left[order], right[order], keys[order], rank[place], counts)
+
+
+@dataclass(frozen=True)
+class Seating:
+    """Totals over the whole corpus; those of each sweep are added when it ends."""
+
+    tokens: int = 0
+    vocabulary: int = 0
+    discount: float = 0.5
+    parent_discount: float = 0.5
+    #: For each sweep, the parent's customers and tables.
+    customers: tuple[float, ...] = ()
+    tables: tuple[float, ...] = ()
+
+    def shared(self, block: Arrays, sweep: int) -> np.ndarray:
+        """The parent's probability of each word of the block."""
+        _, customers, tables = block[f"tables {sweep}"]
+        new = (STRENGTH + self.parent_discount * self.tables[sweep]) / (self.vocabulary + 1)
+        return (customers - self.parent_discount * tables + new) / (STRENGTH + self.customers[sweep])
+
+    def seat(self, block: Arrays, pairs: Pairs, sweep: int) -> np.ndarray:
+        """The tables of each pair. Every block that has a pair samples the same number."""
+        counts = block["pairs"][0]
+        if not sweep:
+            return np.minimum(counts, 1)
+        opened = block[f"tables {sweep - 1}"][0]
+        rate = (STRENGTH + self.discount * opened[pairs.before]) * self.shared(block, sweep - 1)[pairs.word]
+        return _tables(counts, rate, self.discount, wordhash.mix(pairs.keys + np.uint64(sweep)))
+
+    def seat_parent(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
+        if not self.tables:
+            return np.minimum(customers, 1)
+        rate = (STRENGTH + self.parent_discount * self.tables[-1]) / (self.vocabulary + 1)
+        return _tables(customers, np.full(len(words), rate), self.parent_discount, wordhash.mix(words + np.uint64(len(self.tables))))
+
+
 def _tables(customers: np.ndarray, rate: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
     """Sample how many tables a word gets, when its customers sit down in turn.
     With n seated at t tables, the next opens one in proportion to `rate`, or
     joins one in proportion to n - discount * t."""
     tables = np.minimum(customers, 1).astype(float)
-    many = (rate > 2) & (customers > 1)
-    # So many tables that their number is close to normal: follow its mean.
+    many = (rate > 2) & (customers > 256)
+    # So many tables that their number is close to normal: solve for its mean.
     n, a = customers[many].astype(float), rate[many]
     free = n * 0.5
     for _ in range(40):
@@ -106,14 +169,15 @@ def _tables(customers: np.ndarray, rate: np.ndarray, discount: float, seed: np.n
     while len(at):
         a, joined = rate[at], seated - discount * tables[at]
         u = _uniform(seed[at], step)
-        # The chance that nobody opens a table before some customer is a power of
-        # the ratio of those who joined; the first few decide one by one.
+        # The chance that nobody opens a table before some customer is a ratio of gamma
+        # functions, close to a power after the first few, who decide one by one.
         shift = (a - 1) / 2
         leap = np.ceil((joined + shift).clip(1e-9) * np.exp(np.minimum(-np.log(u) / np.maximum(a, 1e-12), 60)) - shift + discount * tables[at])
-        opens = np.where(seated < 16, u * (a + joined) < a, leap < customers[at])
-        seated = np.where(seated < 16, seated + 1, np.maximum(leap, seated) + 1)
+        single = (seated < 16) | (a > 2)
+        opens = np.where(single, u * (a + joined) < a, leap <= customers[at])
+        seated = np.where(single, seated + 1, np.maximum(leap, seated + 1))
         tables[at] += opens
-        more = (seated < customers[at]) & (opens | (seated <= 16))
+        more = seated < customers[at]
         at, seated, step = at[more], seated[more], step + 1
     return tables
 
@@ -122,112 +186,135 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     return ((wordhash.mix(seed + np.uint64(step * 0x9E3779B9)) >> np.uint64(11)).astype(float) + 0.5) / 2**53
 
 
-@dataclass(frozen=True)
-class Seating:
-    """Totals over all words; a sweep needs those of the sweep before."""
-
-    vocabulary: int
-    customers: tuple[float, ...]
-    discount: float
-    #: For each sweep so far: tables of each context, then those of the parent.
-    tables: tuple[tuple[float, ...], ...]
-
-    def sweep(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Repeat all sweeps for some words, with the same random numbers each time.
-        Returns the last tables, and the mean probability of each word in each context."""
-        d, base = self.discount, 1 / (self.vocabulary + 1)
-        seats = np.hstack([np.minimum(counts, 1), np.minimum(counts.sum(1, keepdims=True), 1)]).astype(float)
-        total = np.zeros(counts.shape)
-        for i, tables in enumerate(self.tables):
-            served, opened = np.array(tables[:-1]), tables[-1]
-            shared = (seats[:, :-1].sum(1) - d * seats[:, -1] + (STRENGTH + d * opened) * base) / (STRENGTH + served.sum())
-            chance = counts - d * seats[:, :-1] + (STRENGTH + d * served) * shared[:, None]
-            if i >= BURN_IN:
-                total += chance / (STRENGTH + np.array(self.customers))
-            seed = wordhash.mix(words + np.uint64(i + 1))
-            new = [_tables(counts[:, k], (STRENGTH + d * served[k]) * shared, d, seed + np.uint64(k << 40)) for k in range(KINDS)]
-            new.append(_tables(np.sum(new, axis=0), np.full(len(words), (STRENGTH + d * opened) * base), d, seed + np.uint64(KINDS << 40)))
-            seats = np.stack(new, axis=1)
-        return seats, total / max(len(self.tables) - BURN_IN, 1)
-
-    def column(self, result: int, word: Column, counts: Column) -> Column:
-        seating = self
-
-        @F.arrow_udf(ArrayType(DoubleType()))
-        def swept(words: pa.Array, rows: pa.Array) -> pa.Array:
-            wide = rows.flatten().to_numpy().reshape(-1, KINDS)
-            found = seating.sweep(words.to_numpy().view(np.uint64), wide)[result]
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
-
-        return swept(word, counts)
-
-
-def _seat(counts: DataFrame) -> Seating:
-    """Sample the tables of all words, one sweep over the table of counts at a time."""
-    sums = [F.coalesce(F.sum(F.col("counts")[k]), F.lit(0)) for k in range(KINDS)]
-    once = [F.count_if(F.aggregate("counts", F.lit(0), lambda n, c: n + (c == i).cast("int")) > 0) for i in (1, 2)]
-    first = counts.agg(F.count_if(F.col("total") > 0), *once, *sums, *(F.count_if(F.col("counts")[k] > 0) for k in range(KINDS))).first()
-    vocabulary, ones, twos = first[:3]
-    discount = min(max(ones / (ones + 2 * twos), 0.1), 0.95) if ones else 0.5
-    tables = [(*map(float, first[3 + KINDS :]), float(vocabulary))]
-    customers = tuple(map(float, first[3 : 3 + KINDS]))
-    while len(tables) < SWEEPS:
-        seats = counts.select(Seating(vocabulary, customers, discount, tuple(tables)).column(0, F.col("word"), F.col("counts")).alias("seats"))
-        tables.append(tuple(x or 0.0 for x in seats.agg(*(F.sum(F.col("seats")[k]) for k in range(KINDS + 1))).first()))
-    return Seating(vocabulary, customers, discount, tuple(tables))
-
-
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-
-
-def _score(known: pa.Table, blocks: pa.Table, tokens: float) -> pa.Table:
-    """Add up the logarithms of a block's texts; `tokens` divides counts plus one."""
-    order = np.argsort(known["at"].to_numpy())
-    total, model = (known[c].to_numpy()[order] for c in ("total", "model"))
-    seen, base = total > 0, np.log10((total + 1) / tokens)
-    ids, train, sizes, items = (blocks[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("ids", "train", "sizes", "items"))
-    start = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    sums = [np.add.reduceat(x[items], start) for x in (seen.astype(np.int64), base, model)]
-    return pa.table({"doc_id": ids, "held_out": ~train.astype(bool), "n_tokens": sizes.astype(np.int64), "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
+def _send(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
+    """One row for each range of hashes in which the block has some; `keys` ascend."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    rows = [(int(part[i]), block, _pack(np.diff(keys[i:j], prepend=np.uint64(0)).view(np.int64)), _pack(numbers[:, i:j])) for i, j in zip(cuts[:-1], cuts[1:])]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "block", "keys", "numbers"])
+
+
+def _add_up(kind: str, seating: Seating) -> Callable[[pa.Table], pa.Table]:
+    """Totals of each key of a range, given back to every block in the order sent."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block").to_pylist()
+        sent = [np.cumsum(_unpack(r["keys"])[0].view(np.uint64), dtype=np.uint64) for r in rows]
+        numbers = np.hstack([_unpack(r["numbers"]) for r in rows])
+        keys, place = np.unique(np.concatenate(sent), return_inverse=True)
+        totals = np.stack([np.bincount(place, n, len(keys)) for n in numbers])
+        last, seats = totals[-1], np.zeros(len(keys))
+        if kind.startswith("tables"):
+            seats = seating.seat_parent(keys, last)
+            given = np.vstack([totals, seats])[:, place]
+        else:
+            # The first block that counted a key is its owner, which sends its tables.
+            counted = np.flatnonzero(numbers[0])
+            owner = np.zeros(len(place))
+            owner[counted[np.unique(place[counted], return_index=True)[1]]] = 1
+            given = np.vstack([totals[:, place], owner])
+        cuts = np.cumsum([len(s) for s in sent])[:-1]
+        sums = [last.sum(), *(float((last == n).sum()) for n in (1, 2)), float((last > 0).sum()), seats.sum()]
+        data = [_pack(g) for g in np.split(given, cuts, axis=1)]
+        n = len(rows)
+        return pa.table(
+            {
+                "block": [r["block"] for r in rows], "kind": [kind] * n, "part": pa.array([r["part"] for r in rows], pa.int32()),
+                "data": data, "sums": pa.array([sums] + [None] * (n - 1), pa.list_(pa.float64())),
+            }
+        )
+
+    return add_up
+
+
+def _by_word(block: Arrays) -> Arrays:
+    """Totals come back by ascending hash; put them in the order of the block's words."""
+    place = np.argsort(np.argsort(block["words"][0].view(np.uint64)))
+    return {k: a[:, place] if k == "counts" or k.startswith("tables") else a for k, a in block.items()}
+
+
+def _message(kind: str, seating: Seating, bits: int) -> Callable[[pa.Table], pa.Table]:
+    """What a block sends: its counts of words or of pairs, or the tables of its pairs."""
+
+    def message(rows: pa.Table) -> pa.Table:
+        block, number = _by_word(_arrays(rows)), rows.column("block")[0].as_py()
+        words = block["words"][0].view(np.uint64)
+        order = np.argsort(words)
+        if kind == "counts":
+            counts = np.bincount(block["items"][0], np.repeat(block["texts"][2], block["texts"][3]), len(words))
+            return _send(number, words[order], counts[None, order], bits)
+        pairs = Pairs.of(block)
+        if kind == "pairs":
+            return _send(number, pairs.keys, pairs.counts[None], bits)
+        tables = seating.seat(block, pairs, len(seating.tables)) * block["pairs"][1]
+        sums = np.stack([np.bincount(side, tables, len(words)) for side in (pairs.before, pairs.word)])
+        return _send(number, words[order], sums[:, order], bits)
+
+    return message
+
+
+def _score(seating: Seating) -> Callable[[pa.Table], pa.Table]:
+    def score(rows: pa.Table) -> pa.Table:
+        block = _by_word(_arrays(rows))
+        pairs, counts, items = Pairs.of(block), block["counts"][0], block["items"][0]
+        chance = np.zeros(len(pairs.keys))
+        for sweep in range(1, SWEEPS + 1):
+            own = block["pairs"][0] - seating.discount * seating.seat(block, pairs, sweep)
+            new = STRENGTH + seating.discount * block[f"tables {sweep}"][0][pairs.before]
+            chance += (own + new * seating.shared(block, sweep)[pairs.word]) / (STRENGTH + counts[pairs.before])
+        ids, named, train, sizes = block["texts"]
+        start = np.cumsum(sizes) - sizes
+        base = np.log10((counts + 1) / (seating.tokens + seating.vocabulary + 1))
+        known, base, model = (np.add.reduceat(x, start) for x in ((counts > 0).astype(np.int64)[items], base[items], np.log10(chance / SWEEPS)[pairs.items]))
+        return pa.table({"doc_id": pa.array(ids, mask=named == 0), "held_out": train == 0, "n_tokens": sizes, "n_known": known, "base_score": base, "score": model})
+
+    return score
+
+
+def _discount(ones: float, twos: float) -> float:
+    return min(max(ones / (ones + 2 * twos), 0.1), 0.95) if ones else 0.5
 
 
 def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The base-10 logarithm of the probability of every text, by a model of the
     texts for which `train` holds; `base_score` is that of counts plus one.
 
-    The blocks are stored in `folder`, which all executors must share. A null
-    text is empty, and an empty text has one token, its end. Without training
-    texts every token is equally unlikely.
+    The blocks and totals are stored in `folder`, which all executors must share.
+    A null text is empty, and an empty text has one token, its end. Without
+    training texts every token is equally unlikely. Missing and repeated keys are
+    kept, one row for each text.
     """
     spark = docs.sparkSession
-    docs.select(F.col(key).cast("long").alias("id"), train.alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(_blocks, _BLOCK).write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("at", "pair"))
-    # Most of what is shuffled are these rows, so the kind shares a number with the place or the count.
-    kind = F.col("pair.kinds").cast("long")
-    pairs = pairs.select("block", F.col("pair.words").alias("word"), (F.col("at") * KINDS + kind).alias("place"), (F.col("pair.counts") * KINDS + kind).alias("tally"))
-
-    n_of = F.floor(F.col("tally") / KINDS)
-    by_kind = [F.sum(F.when(F.col("tally") % KINDS == k, n_of).otherwise(0)) for k in range(KINDS)]
-    # A block has each pair once, so nothing could be added up before the shuffle.
-    counted = pairs.select("word", "tally").repartition("word").groupBy("word")
-    counted.agg(F.array(*by_kind).alias("counts"), F.sum(n_of).alias("total")).write.option("compression", "zstd").parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    seating = _seat(counts)
-    n = int(sum(seating.customers))
-
-    model = counts.select("word", "total", seating.column(1, F.col("word"), F.col("counts")).alias("chances"))
-    known = pairs.select("block", "place", "word").join(model, "word").select(
-        "block", F.floor(F.col("place") / KINDS).alias("at"), "total",
-        F.log10(F.get("chances", (F.col("place") % KINDS).cast("int"))).alias("model"),
-    )
-    texts = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "train", "sizes", "items")
-    tokens = float(n + seating.vocabulary + 1)
-
-    def score(known: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _score(known, blocks, tokens)
-
-    return known.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(score, _SCORES).withColumn("train_tokens", F.lit(n).cast("long"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(train, F.lit(True)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts.mapInArrow(_blocks, _ROWS).write.parquet(f"{folder}/blocks")
+    stored = [spark.read.schema(_ROWS).parquet(f"{folder}/blocks")]
+    n_blocks = max(stored[0].where("kind = 'words'").count(), 1)
+    seating = Seating()
+
+    def together() -> DataFrame:
+        rows = reduce(DataFrame.union, stored).select("block", "kind", "part", "data")
+        return rows.repartition(n_blocks, "block").groupBy("block")
+
+    def exchange(kind: str, ranges: int) -> list[float]:
+        bits = (ranges - 1).bit_length()
+        sent = together().applyInArrow(_message(kind, seating, bits), _SENT)
+        added = sent.repartition(1 << bits, "part").groupBy("part").applyInArrow(_add_up(kind, seating), _ROWS)
+        path = f"{folder}/{kind.replace(' ', '_')}"
+        added.write.parquet(path)
+        stored.append(spark.read.schema(_ROWS).parquet(path))
+        return [x or 0.0 for x in stored[-1].agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first()]
+
+    few = -(-n_blocks // 4)
+    tokens, _, _, vocabulary, _ = exchange("counts", few)
+    _, ones, twos, _, _ = exchange("pairs", n_blocks)
+    seating = Seating(int(tokens), int(vocabulary), _discount(ones, twos))
+    for sweep in range(SWEEPS + 1):
+        customers, ones, twos, _, tables = exchange(f"tables {sweep}", few)
+        if not sweep:
+            seating = replace(seating, parent_discount=_discount(ones, twos))
+        seating = replace(seating, customers=(*seating.customers, customers), tables=(*seating.tables, tables))
+    return together().applyInArrow(_score(seating), _SCORES).withColumn("train_tokens", F.lit(seating.tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
