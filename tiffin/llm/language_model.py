@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import wordhash
@@ -35,6 +35,7 @@ STRENGTH = 1.0
 END = 0x5DEECE66D
 
 _ROWS = "block long, kind string, part int, data binary, sums array<double>"
+_ARROW_ROWS = pa.schema({"block": pa.int64(), "kind": pa.string(), "part": pa.int32(), "data": pa.binary(), "sums": pa.list_(pa.float64())})
 _SENT = "part int, block long, keys binary, numbers binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 Arrays = dict[str, np.ndarray]
@@ -53,12 +54,28 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(shape)
 
 
+def _row(block: int, kind: str, arrays: Arrays) -> dict:
+    """One row that holds several arrays of a block."""
+    table = pa.table({"name": list(arrays), "data": [_pack(a) for a in arrays.values()]})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return {"block": block, "kind": kind, "part": 0, "data": sink.getvalue().to_pybytes(), "sums": None}
+
+
 def _arrays(rows: pa.Table) -> Arrays:
-    """All arrays of one block by kind, their parts joined in order."""
-    found: dict[str, list] = {}
+    """All arrays of one block by name; those of ranges are joined in order and
+    put from ascending hashes into the order of the block's words."""
+    whole, parts = {}, {}
     for row in sorted(rows.select(["kind", "part", "data"]).to_pylist(), key=lambda r: r["part"]):
-        found.setdefault(row["kind"], []).append(_unpack(row["data"]))
-    return {kind: np.hstack(parts) for kind, parts in found.items()}
+        if row["kind"] in ("texts", "owned"):
+            for found in pa.ipc.open_stream(row["data"]).read_all().to_pylist():
+                whole[found["name"]] = _unpack(found["data"])
+        else:
+            parts.setdefault(row["kind"], []).append(_unpack(row["data"]))
+    place = np.argsort(np.argsort(whole["words"][0].view(np.uint64)))
+    joined = {kind: np.hstack(found) for kind, found in parts.items()}
+    return whole | {kind: a if kind == "pairs" else a[:, place] for kind, a in joined.items()}
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +97,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place[order] = np.arange(len(order))
             ids = part.column("id")
             texts = [ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), part.column("train").to_numpy(zero_copy_only=False), np.diff(first) + 1]
-            packed = {"items": place[items], "words": words[order].view(np.int64), "texts": np.stack(texts)}
-            yield pa.RecordBatch.from_pydict(
-                {"block": [number] * 3, "kind": list(packed), "part": pa.array([0] * 3, pa.int32()), "data": [_pack(a) for a in packed.values()], "sums": pa.nulls(3, pa.list_(pa.float64()))}
-            )
+            arrays = {"items": place[items], "words": words[order].view(np.int64), "texts": np.stack(texts)}
+            yield pa.RecordBatch.from_pylist([_row(number, "texts", arrays)], _ARROW_ROWS)
             number, done = number + 1, done + part.num_rows
 
 
+def _pair_keys(words: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return wordhash.mix(words[before] * np.uint64(0x9E3779B97F4A7C15) + words[word])
+
+
 @dataclass(frozen=True)
 class Pairs:
     """The distinct pairs of neighbours in a block, by ascending hash."""
@@ -106,7 +125,7 @@ class Pairs:
         before[0] = items[-1]  # The last token is an end.
         codes, place = np.unique(before * len(words) + items, return_inverse=True)
         left, right = codes // len(words), codes % len(words)
-        keys = wordhash.mix(words[left] * np.uint64(0x9E3779B97F4A7C15) + words[right])
+        keys = _pair_keys(words, left, right)
         order = np.argsort(keys)
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
@@ -132,14 +151,15 @@ class Seating:
         new = (STRENGTH + self.parent_discount * self.tables[sweep]) / (self.vocabulary + 1)
         return (customers - self.parent_discount * tables + new) / (STRENGTH + self.customers[sweep])
 
-    def seat(self, block: Arrays, pairs: Pairs, sweep: int) -> np.ndarray:
-        """The tables of each pair. Every block that has a pair samples the same number."""
-        counts = block["pairs"][0]
-        if not sweep:
-            return np.minimum(counts, 1)
-        opened = block[f"tables {sweep - 1}"][0]
-        rate = (STRENGTH + self.discount * opened[pairs.before]) * self.shared(block, sweep - 1)[pairs.word]
-        return _tables(counts, rate, self.discount, wordhash.mix(pairs.keys + np.uint64(sweep)))
+    def seat(self, block: Arrays, sweep: int, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The tables of pairs of words. Every block that has a pair samples the same number."""
+        tables, many = np.minimum(counts, 1).astype(float), np.flatnonzero(counts > 1)
+        if sweep:
+            before, word = before[many], word[many]
+            rate = (STRENGTH + self.discount * block[f"tables {sweep - 1}"][0][before]) * self.shared(block, sweep - 1)[word]
+            keys = _pair_keys(block["words"][0].view(np.uint64), before, word)
+            tables[many] = _tables(counts[many], rate, self.discount, wordhash.mix(keys + np.uint64(sweep)))
+        return tables
 
     def seat_parent(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
         if not self.tables:
@@ -228,39 +248,57 @@ def _add_up(kind: str, seating: Seating) -> Callable[[pa.Table], pa.Table]:
     return add_up
 
 
-def _by_word(block: Arrays) -> Arrays:
-    """Totals come back by ascending hash; put them in the order of the block's words."""
-    place = np.argsort(np.argsort(block["words"][0].view(np.uint64)))
-    return {k: a[:, place] if k == "counts" or k.startswith("tables") else a for k, a in block.items()}
+def _owned(rows: pa.Table) -> pa.Table:
+    """The pairs that a block seats for the whole corpus. Those that occur once
+    always have one table, so only their number is kept for each word."""
+    block = _arrays(rows)
+    pairs, (counts, owner) = Pairs.of(block), block["pairs"]
+    once, more = (np.flatnonzero(owner * counts == 1), np.flatnonzero(owner * counts > 1))
+    sides = (pairs.before, pairs.word)
+    single = np.stack([np.bincount(side[once], minlength=block["words"].shape[1]) for side in sides])
+    arrays = {"words": block["words"], "single": single, "repeated": np.stack([*(side[more] for side in sides), counts[more]])}
+    return pa.Table.from_pylist([_row(rows.column("block")[0].as_py(), "owned", arrays)], _ARROW_ROWS)
 
 
 def _message(kind: str, seating: Seating, bits: int) -> Callable[[pa.Table], pa.Table]:
     """What a block sends: its counts of words or of pairs, or the tables of its pairs."""
 
     def message(rows: pa.Table) -> pa.Table:
-        block, number = _by_word(_arrays(rows)), rows.column("block")[0].as_py()
+        block, number = _arrays(rows), rows.column("block")[0].as_py()
+        if kind == "pairs":
+            pairs = Pairs.of(block)
+            return _send(number, pairs.keys, pairs.counts[None], bits)
         words = block["words"][0].view(np.uint64)
         order = np.argsort(words)
         if kind == "counts":
-            counts = np.bincount(block["items"][0], np.repeat(block["texts"][2], block["texts"][3]), len(words))
-            return _send(number, words[order], counts[None, order], bits)
-        pairs = Pairs.of(block)
-        if kind == "pairs":
-            return _send(number, pairs.keys, pairs.counts[None], bits)
-        tables = seating.seat(block, pairs, len(seating.tables)) * block["pairs"][1]
-        sums = np.stack([np.bincount(side, tables, len(words)) for side in (pairs.before, pairs.word)])
-        return _send(number, words[order], sums[:, order], bits)
+            numbers = np.bincount(block["items"][0], np.repeat(block["texts"][2], block["texts"][3]), len(words))[None]
+        else:
+            before, word, counts = block["repeated"]
+            tables = seating.seat(block, len(seating.tables), before, word, counts)
+            numbers = block["single"] + np.stack([np.bincount(side, tables, len(words)) for side in (before, word)])
+        return _send(number, words[order], numbers[:, order], bits)
 
     return message
 
 
+def _each(message: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same for blocks that need no totals, where they are read."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from message(pa.Table.from_batches([batch.slice(i, 1)])).to_batches()
+
+    return each
+
+
 def _score(seating: Seating) -> Callable[[pa.Table], pa.Table]:
     def score(rows: pa.Table) -> pa.Table:
-        block = _by_word(_arrays(rows))
+        block = _arrays(rows)
         pairs, counts, items = Pairs.of(block), block["counts"][0], block["items"][0]
         chance = np.zeros(len(pairs.keys))
         for sweep in range(1, SWEEPS + 1):
-            own = block["pairs"][0] - seating.discount * seating.seat(block, pairs, sweep)
+            own = block["pairs"][0] - seating.discount * seating.seat(block, sweep, pairs.before, pairs.word, block["pairs"][0])
             new = STRENGTH + seating.discount * block[f"tables {sweep}"][0][pairs.before]
             chance += (own + new * seating.shared(block, sweep)[pairs.word]) / (STRENGTH + counts[pairs.before])
         ids, named, train, sizes = block["texts"]
@@ -287,34 +325,40 @@ def score_texts(docs: DataFrame, train: Column, folder: str, key: str = "doc_id"
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(train, F.lit(True)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    texts.mapInArrow(_blocks, _ROWS).write.parquet(f"{folder}/blocks")
-    stored = [spark.read.schema(_ROWS).parquet(f"{folder}/blocks")]
-    n_blocks = max(stored[0].where("kind = 'words'").count(), 1)
+    stored: dict[str, DataFrame] = {}
+
+    def store(kind: str, rows: DataFrame) -> None:
+        path = f"{folder}/{kind.replace(' ', '_')}"
+        rows.write.parquet(path)
+        stored[kind] = spark.read.schema(_ROWS).parquet(path)
+
+    store("texts", texts.mapInArrow(_blocks, _ROWS))
+    n_blocks = max(stored["texts"].count(), 1)
     seating = Seating()
 
-    def together() -> DataFrame:
-        rows = reduce(DataFrame.union, stored).select("block", "kind", "part", "data")
+    def together(*kinds: str) -> GroupedData:
+        rows = reduce(DataFrame.union, [stored[k] for k in kinds]).select("block", "kind", "part", "data")
         return rows.repartition(n_blocks, "block").groupBy("block")
 
-    def exchange(kind: str, ranges: int) -> list[float]:
+    def exchange(kind: str, ranges: int, *kinds: str) -> list[float]:
         bits = (ranges - 1).bit_length()
-        sent = together().applyInArrow(_message(kind, seating, bits), _SENT)
-        added = sent.repartition(1 << bits, "part").groupBy("part").applyInArrow(_add_up(kind, seating), _ROWS)
-        path = f"{folder}/{kind.replace(' ', '_')}"
-        added.write.parquet(path)
-        stored.append(spark.read.schema(_ROWS).parquet(path))
-        return [x or 0.0 for x in stored[-1].agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first()]
+        message = _message(kind, seating, bits)
+        sent = together(*kinds).applyInArrow(message, _SENT) if len(kinds) > 1 else stored[kinds[0]].mapInArrow(_each(message), _SENT)
+        store(kind, sent.repartition(1 << bits, "part").groupBy("part").applyInArrow(_add_up(kind, seating), _ROWS))
+        return [x or 0.0 for x in stored[kind].agg(*(F.sum(F.col("sums")[i]) for i in range(5))).first()]
 
     few = -(-n_blocks // 4)
-    tokens, _, _, vocabulary, _ = exchange("counts", few)
-    _, ones, twos, _, _ = exchange("pairs", n_blocks)
+    tokens, _, _, vocabulary, _ = exchange("counts", few, "texts")
+    _, ones, twos, _, _ = exchange("pairs", n_blocks, "texts")
+    store("owned", together("texts", "pairs").applyInArrow(_owned, _ROWS))
     seating = Seating(int(tokens), int(vocabulary), _discount(ones, twos))
     for sweep in range(SWEEPS + 1):
-        customers, ones, twos, _, tables = exchange(f"tables {sweep}", few)
+        customers, ones, twos, _, tables = exchange(f"tables {sweep}", few, "owned", *([f"tables {sweep - 1}"] if sweep else []))
         if not sweep:
             seating = replace(seating, parent_discount=_discount(ones, twos))
         seating = replace(seating, customers=(*seating.customers, customers), tables=(*seating.tables, tables))
-    return together().applyInArrow(_score(seating), _SCORES).withColumn("train_tokens", F.lit(seating.tokens).cast("long"))
+    scores = together(*(k for k in stored if k != "owned")).applyInArrow(_score(seating), _SCORES)
+    return scores.withColumn("train_tokens", F.lit(seating.tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
