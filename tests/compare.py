@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("drop_files", "order_drops", "feedback_lexicon", "feedback_labels")
+TABLES = ("drop_files", "order_drops", "feedback_lexicon", "feedback_labels", "deliveries")
 
 
 def _norm(v):

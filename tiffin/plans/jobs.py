@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import approx, classify, declared, insights, marts, quality, staging
+from tiffin.operators import approx, classify, declared, deliveries, insights, marts, quality, staging
 from tiffin.plans import published
 from tiffin.plans.models import Models
 from tiffin.plans.refresh import model_row_counts, publish_star, refresh_models as _refresh
@@ -325,6 +325,41 @@ def resend_amount_changes(spark: SparkSession, root: str) -> DataFrame:
     return insights.resend_amount_changes(good, tables.drop_files(spark, root))
 
 
+# --- deliveries -----------------------------------------------------------
+
+
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return deliveries.current_orders(staging.good_lines(m.staged_lines), m.drop_files)
+
+
+def _deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored delivery fact, and the latest version of each order."""
+    from tiffin.plans.publish import write_table
+
+    m, folder = models(spark, root), run_dir(spark, "fct_deliveries")
+    write_table(current_orders(spark, root), f"{folder}/current_orders")
+    current = spark.read.parquet(f"{folder}/current_orders")
+    numbered = lines.type_lines(m.accepted_rows.withColumn("order_no", F.col("order_id")), keep=(*lines.LINE_KEY, "order_no"))
+    good = staging.good_lines(staging.stage_lines(numbered, (*staging.LINEAGE, "order_no")))
+    write_table(deliveries.fct_deliveries(good, current, tables.deliveries(spark, root)), f"{folder}/fct_deliveries")
+    return spark.read.parquet(f"{folder}/fct_deliveries"), current
+
+
+def fct_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return _deliveries(spark, root)[0]
+
+
+def area_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    fact, current = _deliveries(spark, root)
+    return deliveries.area_scorecard(fact, classify.classify_feedback(current))
+
+
+def late_delivery_complaints(spark: SparkSession, root: str) -> DataFrame:
+    fact, current = _deliveries(spark, root)
+    return deliveries.late_delivery_complaints(fact, classify.classify_feedback(current))
+
+
 # --- estimates ----------------------------------------------------------------
 
 

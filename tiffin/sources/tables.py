@@ -2,7 +2,8 @@
 
 The landing zone holds one Parquet table per name under a root folder:
 `order_drops` (one row per landed CSV line), `drop_files` (one row per
-landed file with its header), `feedback_lexicon` and `feedback_labels`.
+landed file with its header), `feedback_lexicon`, `feedback_labels` and
+`deliveries` (one row per attempt of a rider).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ ORDER_DROPS = "order_drops"
 DROP_FILES = "drop_files"
 FEEDBACK_LEXICON = "feedback_lexicon"
 FEEDBACK_LABELS = "feedback_labels"
+DELIVERIES = "deliveries"
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,3 +41,7 @@ def feedback_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 def feedback_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEEDBACK_LABELS)
+
+
+def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, DELIVERIES)
