@@ -215,6 +215,16 @@ def test_model_learns_what_follows_each_word(spark):
     assert sum(got[i].score - got[i].base_score for i in held_out) / sum(got[i].n_tokens for i in held_out) > 0.5
 
 
+def test_scores_of_odd_tables(spark):
+    def score(docs, train):
+        return language_model.score_texts(docs, train, run_dir(spark, "test")).collect()
+
+    docs = table(spark, ["a b", "", None, "a b"]).withColumn("doc_id", F.expr("nullif(doc_id % 3, 1)"))
+    assert score(docs.limit(0), F.lit(True)) == []
+    untrained = score(docs, F.lit(False))
+    assert sorted((r.doc_id is None, r.n_tokens, r.n_known, r.score, r.base_score) for r in untrained) == [(False, 1, 0, 0, 0), (False, 3, 0, 0, 0), (False, 3, 0, 0, 0), (True, 1, 0, 0, 0)]
+
+
 def test_budgets_give_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 90), ("b", "z", 100)], "d string, s string, capacity long")
     got = {(r.d, r.s): r.budget for r in mixing.budgets(leaves, ["d", "s"], {}, F.lit(100)).collect()}
