@@ -15,7 +15,7 @@ from tiffin.functions.keys import ORDER_ID_FIELDS, content_order_id
 from tiffin.schema import STAGED_COLUMNS
 
 
-def _any_amount() -> Column:
+def any_amount_id() -> Column:
     """One id for all versions of an order."""
     return content_order_id([field for field in ORDER_ID_FIELDS if field[0] != "amount"])
 
@@ -27,7 +27,7 @@ def current_orders(good: DataFrame, drop_files: DataFrame) -> DataFrame:
     versions = sent.groupBy(*STAGED_COLUMNS).agg(
         F.max(F.struct("ds", "landed_at", "file_id", "src_line")).alias("latest"), F.min("ds").alias("first_ds")
     )
-    orders = versions.groupBy(_any_amount().alias("_order")).agg(
+    orders = versions.groupBy(any_amount_id().alias("_order")).agg(
         F.max_by(F.struct(*STAGED_COLUMNS), "latest").alias("order"),
         F.min("first_ds").alias("first_ds"),
         F.max("latest.ds").alias("last_ds"),
@@ -40,7 +40,7 @@ def fct_deliveries(good: DataFrame, current: DataFrame, deliveries: DataFrame) -
     """One row per order that riders tried to deliver. `good` carries the sender's
     order number of each line as `order_no`; any version's number finds the order."""
     number = trim_spaces(F.col("order_no"))
-    numbers = good.select(_any_amount().alias("_order"), number.alias("order_no")).where("order_no != ''").distinct()
+    numbers = good.select(any_amount_id().alias("_order"), number.alias("order_no")).where("order_no != ''").distinct()
     tried = deliveries.withColumns({"order_no": number, "area": F.lower(trim_spaces(F.col("area")))}).where("order_no != ''")
     turn = F.struct("attempt", "delivery_id")
     facts = numbers.join(tried, "order_no").groupBy("_order").agg(
@@ -50,7 +50,7 @@ def fct_deliveries(good: DataFrame, current: DataFrame, deliveries: DataFrame) -
         F.min("delivered_at").alias("delivered_at"),
     )
     late = F.floor(F.timestamp_diff("MICROSECOND", F.col("promised_at"), F.col("delivered_at")) / 60_000_000)
-    return current.select("order_id", _any_amount().alias("_order")).join(facts, "_order").drop("_order").withColumn("minutes_late", late)
+    return current.select("order_id", any_amount_id().alias("_order")).join(facts, "_order").drop("_order").withColumn("minutes_late", late)
 
 
 _COMPLAINT = "category = 'Platform(Logistics)' and feedback_sentiment = 'Negative'"

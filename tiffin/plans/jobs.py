@@ -415,3 +415,19 @@ def mixed_feedback_topics(spark: SparkSession, root: str) -> DataFrame:
     from tiffin.operators.sentences import mixed_feedback_topics as by_sentence
 
     return by_sentence(models(spark, root).classified, tables.feedback_labels(spark, root))
+
+
+def comment_topics(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators.comments import comment_topics as find_topics
+
+    return find_topics(tables.survey_comments(spark, root))
+
+
+def expected_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The orders are stored first, since they are read twice."""
+    from tiffin.operators import ratings
+    from tiffin.plans.publish import write_table
+
+    folder = run_dir(spark, "expected_ratings")
+    write_table(ratings.rating_facts(models(spark, root).classified), folder)
+    return ratings.expected_ratings(spark.read.parquet(folder))

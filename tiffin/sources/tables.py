@@ -2,8 +2,8 @@
 
 The landing zone holds one Parquet table per name under a root folder:
 `order_drops` (one row per landed CSV line), `drop_files` (one row per
-landed file with its header), `feedback_lexicon`, `feedback_labels` and
-`deliveries` (one row per attempt of a rider).
+landed file with its header), `feedback_lexicon`, `feedback_labels`,
+`deliveries` (one row per attempt of a rider) and `survey_comments`.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ DROP_FILES = "drop_files"
 FEEDBACK_LEXICON = "feedback_lexicon"
 FEEDBACK_LABELS = "feedback_labels"
 DELIVERIES = "deliveries"
+SURVEY_COMMENTS = "survey_comments"
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,3 +46,7 @@ def feedback_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, DELIVERIES)
+
+
+def survey_comments(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, SURVEY_COMMENTS)
