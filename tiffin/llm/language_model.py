@@ -87,16 +87,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while done < batch.num_rows:
             stop = max(done + 1, int(np.searchsorted(offsets, offsets[done] + BLOCK_BYTES, "right")) - 1)
             part = batch.slice(done, min(stop, batch.num_rows) - done)
-            data, starts = wordhash.utf8(part.column("text"))
-            begin, end, first = wordhash.spans(data, starts, wordhash.NOT_SPACE)
-            tokens = np.full(len(begin) + part.num_rows, END, np.uint64)
-            tokens[np.arange(len(begin)) + np.repeat(np.arange(part.num_rows), np.diff(first))] = wordhash.hash_spans(data, begin, end)
+            hashed = [wordhash.hash_words(texts, wordhash.NOT_SPACE) for texts in wordhash.slices(part.column("text"))]
+            tokens = np.concatenate([np.insert(hashes, first[1:], END) for hashes, first in hashed])
+            sizes = np.concatenate([np.diff(first) + 1 for _, first in hashed])
             words, items, often = np.unique(tokens, return_inverse=True, return_counts=True)
             order = np.argsort(-often, kind="stable")
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             ids = part.column("id")
-            texts = [ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), part.column("train").to_numpy(zero_copy_only=False), np.diff(first) + 1]
+            texts = [ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), part.column("train").to_numpy(zero_copy_only=False), sizes]
             arrays = {"items": place[items], "words": words[order].view(np.int64), "texts": np.stack(texts)}
             yield pa.RecordBatch.from_pylist([_row(number, "texts", arrays)], _ARROW_ROWS)
             number, done = number + 1, done + part.num_rows
