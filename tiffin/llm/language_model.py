@@ -27,7 +27,7 @@ from tiffin.llm import wordhash
 from tiffin.llm.language import held_out
 from tiffin.session import run_dir
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Samples that the probabilities are averaged over.
 SWEEPS = 2
 STRENGTH = 1.0
