@@ -34,6 +34,11 @@ def test_comments_are_judged_without_their_own_labels(spark):
     assert comments.comment_topics(spark.createDataFrame([], COMMENTS)).isEmpty()
 
 
+def test_phrases_of_comments_are_not_broadcast(spark):
+    found = comments.comment_topics(tables.survey_comments(spark, data_dir("sf0.001")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_topics_agree_with_labels(spark, size):
     root = data_dir(size)

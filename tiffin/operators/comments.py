@@ -50,6 +50,7 @@ def comment_topics(comments: DataFrame) -> DataFrame:
     telling = counts.select("phrase", "seen", F.posexplode("with_label").alias("pair", "hits")).where(F.col("hits") >= LEAST_SHARE * (F.col("seen") - 1 + DOUBT))
     others = F.col("seen") - F.col("labelled") + DOUBT
     hits = F.col("hits") - F.get("own", F.col("pair")).cast("int")
-    found = said.join(telling, "phrase").where(hits >= LEAST_SHARE * others).select("comment_id", "pair").distinct()
+    # Spark takes the phrases of all comments to be as few as the comments, and would broadcast them.
+    found = said.join(telling.hint("merge"), "phrase").where(hits >= LEAST_SHARE * others).select("comment_id", "pair").distinct()
     names = F.array(*(F.struct(F.lit(t).alias("category"), F.lit(s).alias("feedback_sentiment")) for t, s in _PAIRS))
     return found.select("comment_id", F.get(names, F.col("pair")).alias("name")).select("comment_id", "name.*")
