@@ -4,6 +4,7 @@ restart from the checkpoint."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,19 @@ def test_ingest_stream_equals_backfill(spark):
     assert rows(out) == rows(jobs.backfill_ingest(spark, root))
 
 
+def batches(spark, run):
+    """Micro-batches that a stream takes for three files that wait for it."""
+    root = data_dir("sf0.001")
+    files, base = tables.drop_files(spark, root), tempfile.mkdtemp(prefix="tiffin-stream-")
+    land(tables.order_drops(spark, root), [r.file_id for r in files.limit(3).collect()], f"{base}/landing", 0)
+    run(f"{base}/landing", files, base, f"{base}/ckpt")
+    return sum(p.name.isdigit() for p in Path(base, "ckpt/commits").iterdir())
+
+
+def test_waiting_files_are_ingested_together(spark):
+    assert batches(spark, lambda l, f, b, c: drops.ingest_new_drops(spark, l, f, f"{b}/wh", c)) == 1
+
+
 def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark):
     with drops.state_on_disk(spark):
         assert "RocksDB" in spark.conf.get(drops.STATE_STORE)
