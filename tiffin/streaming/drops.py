@@ -131,7 +131,7 @@ def _result_sink(spark: SparkSession, aggregated: DataFrame, result: str, checkp
 
 
 def rating_histogram_stream(
-    spark: SparkSession, landing: str, drop_files: DataFrame, result: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, drop_files: DataFrame, result: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keeps the rating histogram of all orders seen so far in `result`."""
     orders = staged_stream(drop_stream(spark, landing, files_per_batch), drop_files)
