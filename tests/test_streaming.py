@@ -67,6 +67,10 @@ def test_histogram_counts_waiting_files_together(spark):
     assert batches(spark, lambda l, f, b, c: drops.rating_histogram_stream(spark, l, f, f"{b}/result", c)) == 1
 
 
+def test_top_feedback_counts_waiting_files_together(spark):
+    assert batches(spark, lambda l, f, b, c: drops.top_feedback_stream(spark, l, f, f"{b}/result", c)) == 1
+
+
 def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark):
     with drops.state_on_disk(spark):
         assert "RocksDB" in spark.conf.get(drops.STATE_STORE)

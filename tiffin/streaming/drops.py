@@ -148,7 +148,7 @@ def top_feedback_stream(
     checkpoint: str,
     category: str = "App & System",
     k: int = 5,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps the top-k feedback per sentiment of one category, over all
     orders seen so far, in `result`.  The state holds one count per
