@@ -12,12 +12,14 @@ only what is new.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import staging
+from tiffin.plans.publish import write_table
 from tiffin.schema import STAGED_COLUMNS
 from tiffin.sources.ingest import date_groups, new_files, read_or_none
 from tiffin.sources.lines import accepted_rows, type_lines
@@ -28,7 +30,17 @@ def staged_for_dates(drop_files: DataFrame, order_drops: DataFrame, dates: Seque
     files = drop_files.where(F.col("ds").isin(list(dates)))
     rows = order_drops.where(F.col("ds").isin(list(dates)))
     good = staging.good_lines(staging.stage_lines(type_lines(accepted_rows(rows, files))))
-    return good.groupBy(*STAGED_COLUMNS).agg(F.min("ds").alias("first_ds"))
+    # Dealt by id, rows are grouped and then compared with the stored ids without another shuffle.
+    return good.repartition("order_id").groupBy(*STAGED_COLUMNS).agg(F.min("ds").alias("first_ds"))
+
+
+def earliest(spark: SparkSession, stored: DataFrame, folder: str) -> DataFrame:
+    """Each stored order once, with its earliest date. Only orders that late drops
+    stored again are grouped; their ids are kept in `folder`, so that Spark knows how few they are."""
+    write_table(stored.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("order_id"), folder)
+    again = spark.read.parquet(folder)
+    grouped = stored.join(again, "order_id", "left_semi").groupBy(*STAGED_COLUMNS).agg(F.min("first_ds").alias("first_ds"))
+    return stored.join(again, "order_id", "left_anti").select(*STAGED_COLUMNS, "first_ds").union(grouped)
 
 
 def merge_dates(spark: SparkSession, drop_files: DataFrame, order_drops: DataFrame, table: str, dates: Sequence[dt.date]) -> None:
@@ -55,7 +67,7 @@ def merge_staged_orders(
     stored = read_or_none(spark, table)
     if stored is None:
         return spark.createDataFrame([], staging_schema_with_first_ds())
-    return stored.groupBy(*STAGED_COLUMNS).agg(F.min("first_ds").alias("first_ds"))
+    return earliest(spark, stored, f"{warehouse}/_again/{uuid.uuid4().hex}")
 
 
 def staging_schema_with_first_ds() -> str:
