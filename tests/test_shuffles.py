@@ -27,3 +27,7 @@ def keys(df):
 def test_merged_orders_are_dealt_by_id(models):
     dates = [r.ds for r in models.drop_files.select("ds").distinct().collect()]
     assert keys(merge.staged_for_dates(models.drop_files, models.order_drops, dates)) == [["order_id"]]
+
+
+def test_versions_of_an_order_meet_in_one_shuffle(models):
+    assert keys(deliveries.current_orders(staging.good_lines(models.staged_lines), models.drop_files)) == [["_order"]]

@@ -17,17 +17,19 @@ from tiffin.schema import STAGED_COLUMNS
 
 def any_amount_id() -> Column:
     """One id for all versions of an order."""
-    return content_order_id([field for field in ORDER_ID_FIELDS if field[0] != "amount"])
+    return F.unhex(content_order_id([field for field in ORDER_ID_FIELDS if field[0] != "amount"]))
 
 
 def current_orders(good: DataFrame, drop_files: DataFrame) -> DataFrame:
     """The latest version of each order among the staged good lines, by drop date,
     landing time, file and line, with the number of amounts it ever had."""
     sent = good.join(drop_files.select("file_id", "landed_at"), "file_id", "left")
-    versions = sent.groupBy(*STAGED_COLUMNS).agg(
+    # All versions of an order meet in one shuffle, before they are told apart.
+    dealt = sent.withColumn("_order", any_amount_id()).repartition("_order")
+    versions = dealt.groupBy("_order", *STAGED_COLUMNS).agg(
         F.max(F.struct("ds", "landed_at", "file_id", "src_line")).alias("latest"), F.min("ds").alias("first_ds")
     )
-    orders = versions.groupBy(any_amount_id().alias("_order")).agg(
+    orders = versions.groupBy("_order").agg(
         F.max_by(F.struct(*STAGED_COLUMNS), "latest").alias("order"),
         F.min("first_ds").alias("first_ds"),
         F.max("latest.ds").alias("last_ds"),
