@@ -31,3 +31,9 @@ def test_merged_orders_are_dealt_by_id(models):
 
 def test_versions_of_an_order_meet_in_one_shuffle(models):
     assert keys(deliveries.current_orders(staging.good_lines(models.staged_lines), models.drop_files)) == [["_order"]]
+
+
+def test_order_numbers_are_dealt_once(spark, models):
+    good = staging.good_lines(models.staged_lines).withColumn("order_no", F.col("order_id"))
+    found = keys(deliveries.fct_deliveries(good, models.stg_orders, tables.deliveries(spark, data_dir("sf0.001"))))
+    assert ["_order", "order_no"] not in found

@@ -42,7 +42,7 @@ def fct_deliveries(good: DataFrame, current: DataFrame, deliveries: DataFrame) -
     """One row per order that riders tried to deliver. `good` carries the sender's
     order number of each line as `order_no`; any version's number finds the order."""
     number = trim_spaces(F.col("order_no"))
-    numbers = good.select(any_amount_id().alias("_order"), number.alias("order_no")).where("order_no != ''").distinct()
+    numbers = good.select(any_amount_id().alias("_order"), number.alias("order_no")).where("order_no != ''").repartition("order_no").distinct()
     tried = deliveries.withColumns({"order_no": number, "area": F.lower(trim_spaces(F.col("area")))}).where("order_no != ''")
     turn = F.struct("attempt", "delivery_id")
     facts = numbers.join(tried, "order_no").groupBy("_order").agg(
