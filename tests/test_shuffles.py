@@ -37,3 +37,7 @@ def test_order_numbers_are_dealt_once(spark, models):
     good = staging.good_lines(models.staged_lines).withColumn("order_no", F.col("order_id"))
     found = keys(deliveries.fct_deliveries(good, models.stg_orders, tables.deliveries(spark, data_dir("sf0.001"))))
     assert ["_order", "order_no"] not in found
+
+
+def test_staged_orders_are_dealt_by_id(models):
+    assert keys(models.stg_orders) == [["order_id"]]

@@ -97,11 +97,12 @@ def dedup_orders(good: DataFrame, *columns: str | Column) -> DataFrame:
     The id stands for all other columns, so a reader that names the few it needs
     gets the same rows, and nothing else is shuffled.
 
-    All columns are grouping keys, so Spark plans hash aggregates and no sort;
-    copies are removed before the shuffle, so a hot order cannot pile up in
-    one task.
+    All columns are grouping keys, so Spark plans hash aggregates and no sort.
+    Rows are dealt by id first: most are different, and to look for copies in
+    the tasks that read the lines would keep nearly all their rows in memory.
+    Copies stream through one task, which keeps one of them.
     """
-    return good.select(*(("order_id", *columns) if columns else STAGED_COLUMNS)).distinct()
+    return good.select(*(("order_id", *columns) if columns else STAGED_COLUMNS)).repartition("order_id").distinct()
 
 
 def stg_orders(staged_lines: DataFrame) -> DataFrame:
