@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tiffin.operators import deliveries, staging
 from tiffin.plans import jobs, merge
-from tiffin.sources import tables
+from tiffin.sources import lines, tables
 
 
 @pytest.fixture
@@ -41,3 +41,12 @@ def test_order_numbers_are_dealt_once(spark, models):
 
 def test_staged_orders_are_dealt_by_id(models):
     assert keys(models.stg_orders) == [["order_id"]]
+
+
+@pytest.mark.parametrize("job", ["cancellation_reasons"])
+def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
+    root = data_dir("sf0.001")
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 100)
+    tasks = -(-tables.order_drops(spark, root).count() // 100)
+    plan = getattr(jobs, job)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan)} == {tasks}

@@ -24,6 +24,7 @@ from tiffin.functions.cleaning import (
 )
 from tiffin.functions.keys import content_order_id, short_order_id
 from tiffin.schema import ORDER_STATUSES, PAYMENT_MODES, REQUIRED_COLUMNS, STAGED_COLUMNS
+from tiffin.sources.lines import dealt
 
 LINEAGE = ("file_id", "src_line", "ds")
 
@@ -91,7 +92,7 @@ def quarantine(staged_lines: DataFrame) -> DataFrame:
     return bad_lines(staged_lines).select("file_id", "src_line", "ds", "reasons").dropDuplicates(["file_id", "src_line"])
 
 
-def dedup_orders(good: DataFrame, *columns: str | Column) -> DataFrame:
+def dedup_orders(good: DataFrame, *columns: str | Column, tasks: int | None = None) -> DataFrame:
     """Identical staged rows collapse to one.
 
     The id stands for all other columns, so a reader that names the few it needs
@@ -100,14 +101,17 @@ def dedup_orders(good: DataFrame, *columns: str | Column) -> DataFrame:
     All columns are grouping keys, so Spark plans hash aggregates and no sort.
     Rows are dealt by id first: most are different, and to look for copies in
     the tasks that read the lines would keep nearly all their rows in memory.
-    Copies stream through one task, which keeps one of them.
+    Copies stream through one task, which keeps one of them. A task holds all its
+    different rows in memory, so `tasks` should grow with the lines; without it,
+    the session's number of shuffle partitions holds.
     """
-    return good.select(*(("order_id", *columns) if columns else STAGED_COLUMNS)).repartition("order_id").distinct()
+    rows = good.select(*(("order_id", *columns) if columns else STAGED_COLUMNS))
+    return dealt(rows, "order_id", tasks).distinct()
 
 
-def stg_orders(staged_lines: DataFrame) -> DataFrame:
+def stg_orders(staged_lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Staged orders: every good line, cleaned, re-keyed and deduplicated."""
-    return dedup_orders(good_lines(staged_lines))
+    return dedup_orders(good_lines(staged_lines), tasks=tasks)
 
 
 def raw_column_profile(lines: DataFrame) -> DataFrame:

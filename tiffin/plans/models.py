@@ -48,13 +48,18 @@ class Models:
     def quarantine(self) -> DataFrame:
         return staging.quarantine(self.staged_lines)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """Among how many tasks copies of orders are removed."""
+        return lines.tasks_for(self.order_drops)
+
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.staged_lines)
+        return staging.stg_orders(self.staged_lines, self.tasks)
 
     def orders_with(self, *columns: str | Column) -> DataFrame:
         """The id and some columns of every staged order, for readers that need few."""
-        return staging.dedup_orders(staging.good_lines(self.staged_lines), *columns)
+        return staging.dedup_orders(staging.good_lines(self.staged_lines), *columns, tasks=self.tasks)
 
     @cached_property
     def classified(self) -> DataFrame:

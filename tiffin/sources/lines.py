@@ -12,9 +12,24 @@ from tiffin.schema import MISSING_TOKENS, REQUIRED_COLUMNS
 from tiffin.sources.headers import accepted_files
 
 LINE_KEY = ("file_id", "src_line")
+#: About as many lines go to each task that sorts them or looks for copies.
+LINES_PER_TASK = 200_000
 _TEXT_COLUMNS = ("Customer_id", "date", "time", "order_id", "items", "mode", "restaurnt", "Status", "feedback")
 
 
+def tasks_for(landed: DataFrame) -> int | None:
+    """Among how many tasks to deal landed lines: more for more lines, so that the
+    memory of one task doesn't grow. None if one would do, and the session's number
+    is fine. Parquet files know their number of rows, so counting reads no column."""
+    tasks = -(-landed.count() // LINES_PER_TASK)
+    return tasks if tasks > 1 else None
+
+
+def dealt(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """Rows with equal `key` in one of `tasks` tasks, or of the session's number."""
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
 def accepted_rows(order_drops: DataFrame, drop_files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """order_drops rows of accepted files, exact transfer repeats included.
 
