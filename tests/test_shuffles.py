@@ -43,7 +43,10 @@ def test_staged_orders_are_dealt_by_id(models):
     assert keys(models.stg_orders) == [["order_id"]]
 
 
-@pytest.mark.parametrize("job", ["cancellation_reasons"])
+@pytest.mark.parametrize("job", [
+    "cancellation_reasons",
+    "rating_gain_if_fixed",
+])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
     monkeypatch.setattr(lines, "LINES_PER_TASK", 100)
