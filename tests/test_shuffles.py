@@ -46,6 +46,7 @@ def test_staged_orders_are_dealt_by_id(models):
 @pytest.mark.parametrize("job", [
     "cancellation_reasons",
     "rating_gain_if_fixed",
+    "category_sentiment_split",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
