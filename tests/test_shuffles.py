@@ -47,6 +47,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "cancellation_reasons",
     "rating_gain_if_fixed",
     "category_sentiment_split",
+    "category_summary",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
