@@ -48,6 +48,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "rating_gain_if_fixed",
     "category_sentiment_split",
     "category_summary",
+    "check_max_per_sentiment",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
