@@ -50,6 +50,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "category_summary",
     "check_max_per_sentiment",
     "check_no_fanout",
+    "check_not_null_staged",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
