@@ -51,6 +51,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "check_max_per_sentiment",
     "check_no_fanout",
     "check_not_null_staged",
+    "check_rows_preserved",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
