@@ -52,6 +52,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "check_no_fanout",
     "check_not_null_staged",
     "check_rows_preserved",
+    "check_top_feedback_pairs_unique",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
