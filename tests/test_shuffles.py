@@ -55,6 +55,7 @@ def test_staged_orders_are_dealt_by_id(models):
     "check_top_feedback_pairs_unique",
     "classify_feedback",
     "classify_feedback_with_lexicon",
+    "daily_order_trend",
 ])
 def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     root = data_dir("sf0.001")
