@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tiffin.operators import deliveries, staging
 from tiffin.plans import jobs, merge
+from tiffin.plans.models import StoredModels
 from tiffin.sources import lines, tables
 
 
@@ -63,3 +64,9 @@ def test_more_lines_go_to_more_tasks(spark, monkeypatch, job):
     tasks = -(-tables.order_drops(spark, root).count() // 100)
     plan = getattr(jobs, job)(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert {int(n) for n in re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan)} == {tasks}
+
+
+def test_stored_orders_come_from_more_tasks(models, monkeypatch, tmp_path):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 500)
+    stored = StoredModels(models.drop_files, models.order_drops, str(tmp_path)).classified
+    assert len(stored.inputFiles()) == -(-models.order_drops.count() // 500)
