@@ -70,3 +70,8 @@ def test_stored_orders_come_from_more_tasks(models, monkeypatch, tmp_path):
     monkeypatch.setattr(lines, "LINES_PER_TASK", 500)
     stored = StoredModels(models.drop_files, models.order_drops, str(tmp_path)).classified
     assert len(stored.inputFiles()) == -(-models.order_drops.count() // 500)
+
+
+def test_delivered_orders_are_joined_by_short_ids(spark):
+    plan = jobs.late_delivery_complaints(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("unhex(order_id#") >= 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,16 @@ def content_order_id(fields=ORDER_ID_FIELDS) -> Column:
     return F.upper(F.md5(F.concat(*parts)))
 
 
+def packed_ids(orders: DataFrame) -> DataFrame:
+    """Orders with their content ids as 16 bytes, for steps that shuffle them."""
+    return orders.withColumn("order_id", F.unhex("order_id"))
+
+
+def text_ids(orders: DataFrame) -> DataFrame:
+    """Undoes `packed_ids`."""
+    return orders.withColumn("order_id", F.hex("order_id"))
+
+
 def short_order_id(fields=ORDER_ID_FIELDS, digits: int = 5) -> Column:
     """The legacy five-hex-digit id: MD5 of the fields concatenated with no
     separator; null when any field (in practice the rating) is null."""

@@ -55,15 +55,17 @@ def fct_deliveries(good: DataFrame, current: DataFrame, deliveries: DataFrame) -
     return current.select("order_id", any_amount_id().alias("_order")).join(facts, "_order").drop("_order").withColumn("minutes_late", late)
 
 
-_COMPLAINT = "category = 'Platform(Logistics)' and feedback_sentiment = 'Negative'"
+def _with_ratings(fact: DataFrame, classified: DataFrame) -> DataFrame:
+    """Delivered orders with their rating, and whether they complain about logistics."""
+    complaint = F.expr("category = 'Platform(Logistics)' and feedback_sentiment = 'Negative'")
+    return fact.join(classified.select("order_id", "ratings", complaint.alias("complaint")), "order_id")
 
 
 def area_scorecard(fact: DataFrame, classified: DataFrame) -> DataFrame:
     """Ratings, logistics complaints and delays by part of town ('' if unknown)."""
-    orders = fact.join(classified.select("order_id", "ratings", "category", "feedback_sentiment"), "order_id")
-    scores = orders.groupBy("area").agg(
+    scores = _with_ratings(fact, classified).groupBy("area").agg(
         F.count(F.lit(1)).alias("order_count"), F.count("ratings").alias("rated_count"), F.avg("ratings").alias("avg_rating"),
-        F.count_if(F.expr(_COMPLAINT)).alias("complaint_count"), F.avg("minutes_late").alias("avg_minutes_late"),
+        F.count_if("complaint").alias("complaint_count"), F.avg("minutes_late").alias("avg_minutes_late"),
     )
     share = F.col("complaint_count") / F.col("order_count")
     return scores.select("area", "order_count", "rated_count", "avg_rating", "complaint_count", share.alias("complaint_share"), "avg_minutes_late")
@@ -72,9 +74,8 @@ def area_scorecard(fact: DataFrame, classified: DataFrame) -> DataFrame:
 def late_delivery_complaints(fact: DataFrame, classified: DataFrame) -> DataFrame:
     """Logistics complaints and ratings by minute of delay, and the share of
     complaints among all orders at least that late."""
-    orders = fact.where("minutes_late is not null").join(classified.select("order_id", "ratings", "category", "feedback_sentiment"), "order_id")
-    minutes = orders.groupBy("minutes_late").agg(
-        F.count(F.lit(1)).alias("order_count"), F.count_if(F.expr(_COMPLAINT)).alias("complaint_count"), F.avg("ratings").alias("avg_rating")
+    minutes = _with_ratings(fact.where("minutes_late is not null"), classified).groupBy("minutes_late").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if("complaint").alias("complaint_count"), F.avg("ratings").alias("avg_rating")
     )
     # One row per minute is left, however many orders there are.
     later = Window.orderBy(F.desc("minutes_late"))

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.keys import packed_ids, text_ids
 from tiffin.operators import approx, classify, declared, deliveries, insights, marts, quality, staging
 from tiffin.plans import published
 from tiffin.plans.models import Models
@@ -330,7 +331,7 @@ def resend_amount_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return deliveries.current_orders(staging.good_lines(m.staged_lines), m.drop_files)
+    return text_ids(deliveries.current_orders(packed_ids(staging.good_lines(m.staged_lines)), m.drop_files))
 
 
 def _deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -342,7 +343,8 @@ def _deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     current = spark.read.parquet(f"{folder}/current_orders")
     numbered = lines.type_lines(m.accepted_rows.withColumn("order_no", F.col("order_id")), keep=(*lines.LINE_KEY, "order_no"))
     good = staging.good_lines(staging.stage_lines(numbered, (*staging.LINEAGE, "order_no")))
-    write_table(deliveries.fct_deliveries(good, current, tables.deliveries(spark, root)), f"{folder}/fct_deliveries")
+    fact = deliveries.fct_deliveries(good, packed_ids(current), tables.deliveries(spark, root))
+    write_table(text_ids(fact), f"{folder}/fct_deliveries")
     return spark.read.parquet(f"{folder}/fct_deliveries"), current
 
 
@@ -352,12 +354,12 @@ def fct_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def area_scorecard(spark: SparkSession, root: str) -> DataFrame:
     fact, current = _deliveries(spark, root)
-    return deliveries.area_scorecard(fact, classify.classify_feedback(current))
+    return deliveries.area_scorecard(packed_ids(fact), packed_ids(classify.classify_feedback(current)))
 
 
 def late_delivery_complaints(spark: SparkSession, root: str) -> DataFrame:
     fact, current = _deliveries(spark, root)
-    return deliveries.late_delivery_complaints(fact, classify.classify_feedback(current))
+    return deliveries.late_delivery_complaints(packed_ids(fact), packed_ids(classify.classify_feedback(current)))
 
 
 # --- estimates ----------------------------------------------------------------
