@@ -73,6 +73,7 @@ def test_stream_reads_each_file_once(spark, folders):
     drop(drops, "2026-08-04", 4, ["nothing"], {})
     assert sorted((r.file_id, r.amount) for r in run().collect()) == [(1, 7), (1, 350), (2, 350), (3, 350)]
     assert spark.read.parquet(f"{warehouse}/raw_orders").count() == 3
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{warehouse}/parquet").inputFiles())
 
 
 def test_ingest_without_files_gives_no_rows(spark, folders):
